@@ -149,9 +149,10 @@ def sessions_summary(clicks: DataFrame) -> DataFrame:
         n_type("ADD_TO_CART").alias("add_to_carts"), n_type("SEARCH").alias("searches"),
         F.count_distinct("product_id").alias("distinct_products"),
     )
-    duration = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)
+    # Whole seconds between the two times (each truncated to its second).
+    duration = F.unix_seconds("session_end") - F.unix_seconds("session_start")
     return per.select(
-        "session_id", "user_id", "session_start", "session_end", duration.cast("bigint").alias("duration_seconds"),
+        "session_id", "user_id", "session_start", "session_end", duration.alias("duration_seconds"),
         "events", "page_views", "product_clicks", "add_to_carts", "searches", "distinct_products",
     )
 
