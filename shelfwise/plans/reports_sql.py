@@ -397,3 +397,70 @@ INGESTION_RECONCILIATION_SQL = " UNION ALL ".join(
     f" (SELECT count(*) AS c FROM ({BRONZE_SQL[n]}) y) b, (SELECT count(*) AS c FROM ({SILVER_SQL[n]}) z) s"
     for n, f in FEEDS.items()
 )
+
+
+def _rejections(feed: str) -> str:
+    f = FEEDS[feed]
+    reasons = [f"CASE WHEN {c} IS NULL OR trim({c}) = '' THEN 'missing:{c}' END"
+               for c in f.payload if c in f.contract_required]
+    reasons += [f"CASE WHEN {c} IS NOT NULL AND trim({c}) <> '' AND {_parse(c, f.types[c])} IS NULL"
+                f" THEN 'bad_type:{c}' END" for c in f.payload if c in f.types]
+    key = " || '|' || ".join(f"coalesce({k}, '')" for k in f.key)
+    return (f"SELECT '{feed}' AS feed, {key} AS record_key, {f.file} AS source_file, {f.arrival} AS landed_at,"
+            f" list_sort(list_distinct(list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL))) AS reasons"
+            f" FROM ({_raw(f)}) r")
+
+
+REJECTED_ROWS_SQL = ("SELECT * FROM (" + " UNION ALL ".join(_rejections(f) for f in FEEDS)
+                     + ") q WHERE len(reasons) > 0")
+
+
+def _timed(feed: str) -> str:
+    f = FEEDS[feed]
+    when = (f"CAST({_parse(f.time_field, 'date')} AS TIMESTAMP)" if f.time_field == "snapshot_date"
+            else _parse(f.time_field, "timestamp"))
+    return f"SELECT '{feed}' AS feed, timezone('UTC', {f.arrival}) AS arrival, {when} AS t FROM ({_raw(f)}) r"
+
+
+FEED_FRESHNESS_LATENESS_SQL = (
+    "SELECT feed, CAST(arrival AS DATE) AS landing_day, count(*) AS rows, count(*) FILTER (WHERE t IS NULL)"
+    " AS unparsable_time, count(*) FILTER (WHERE date_diff('microsecond', t, arrival) > 48 * 3600000000)"
+    " AS late_rows, max(date_diff('microsecond', t, arrival) / 3600000000.0) AS max_lag_hours FROM ("
+    + " UNION ALL ".join(_timed(f) for f in ("sales_transactions", "inventory_snapshot", "orders", "order_events",
+                                              "clickstream", "footfall"))
+    + ") x GROUP BY 1, 2"
+)
+
+DAILY_VOLUME_ANOMALIES_SQL = (
+    "SELECT feed, landing_day, row_count, trailing_mean, CASE WHEN trailing_mean IS NOT NULL THEN"
+    " row_count < 0.5 * trailing_mean OR row_count > 2 * trailing_mean END AS anomaly FROM ("
+    " SELECT feed, landing_day, row_count, CASE WHEN count(*) OVER w = 7 THEN avg(row_count) OVER w END"
+    " AS trailing_mean FROM (SELECT g.feed, CAST(g.d AS DATE) AS landing_day, coalesce(c.n, 0) AS row_count FROM"
+    " (SELECT feed, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS d FROM ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS feed, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM {f}"
+                         for f in ("sales_transactions", "customer_master", "product_catalog", "inventory_snapshot",
+                                   "campaigns", "order_events", "clickstream", "footfall"))
+    + ") a GROUP BY feed) g LEFT JOIN (SELECT feed, day, count(*) AS n FROM ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS feed, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM {f}"
+                         for f in ("sales_transactions", "customer_master", "product_catalog", "inventory_snapshot",
+                                   "campaigns", "order_events", "clickstream", "footfall"))
+    + ") b GROUP BY 1, 2) c ON g.feed = c.feed AND CAST(g.d AS DATE) = c.day) full_days"
+    " WINDOW w AS (PARTITION BY feed ORDER BY landing_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)) m"
+)
+
+LAND_FEED_FILES_SQL = " UNION ALL ".join(
+    f"SELECT '{f.zone}' AS zone, '{n}' AS feed, CAST(timezone('UTC', {f.arrival}) AS DATE) AS landing_day,"
+    f" count(*) AS rows_written FROM ({_raw(f)}) r GROUP BY 3" for n, f in FEEDS.items()
+)
+
+MEDALLION_FULL_RUN_SQL = " UNION ALL ".join(
+    [f"SELECT 'bronze' AS layer, '{n}' AS table_name, count(*) AS row_count FROM ({BRONZE_SQL[n]}) b" for n in FEEDS]
+    + [f"SELECT 'silver' AS layer, '{n}' AS table_name, count(*) AS row_count FROM ({SILVER_SQL[n]}) s" for n in FEEDS]
+    + [f"SELECT 'gold' AS layer, '{name}' AS table_name, count(*) AS row_count FROM ({sql}) g" for name, sql in (
+        ("dim_customer", DIM_CUSTOMER_SQL), ("dim_product", DIM_PRODUCT_SQL), ("dim_store", DIM_STORE_SQL),
+        ("dim_campaign", DIM_CAMPAIGN_SQL), ("fact_sales", FACT_SALES_SQL),
+        ("fact_orders", f"SELECT * FROM ({SILVER_SQL['orders']}) o"),
+        ("fact_inventory", f"SELECT * FROM ({SILVER_SQL['inventory_snapshot']}) i"),
+        ("fact_clickstream", f"SELECT * FROM ({SILVER_SQL['clickstream']}) c"),
+        ("fact_footfall", f"SELECT * FROM ({SILVER_SQL['footfall']}) f"))]
+)

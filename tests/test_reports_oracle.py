@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import diff, duck, rows_of_duck, rows_of_spark
-from shelfwise.plans import build, history, operations, quality, reports, reports_sql
+from shelfwise.plans import build, exchange, history, operations, quality, reports, reports_sql
 
 CASES = {
     "order_current_status": (reports.order_current_status, reports_sql.ORDER_CURRENT_STATUS_SQL),
@@ -46,6 +46,11 @@ CASES = {
     "contract_field_report": (quality.contract_field_report, reports_sql.CONTRACT_FIELD_REPORT_SQL),
     "orphan_reference_report": (quality.orphan_reference_report, reports_sql.ORPHAN_REFERENCE_REPORT_SQL),
     "ingestion_reconciliation": (build.ingestion_reconciliation, reports_sql.INGESTION_RECONCILIATION_SQL),
+    "rejected_rows": (quality.rejected_rows, reports_sql.REJECTED_ROWS_SQL),
+    "feed_freshness_lateness": (operations.feed_freshness_lateness, reports_sql.FEED_FRESHNESS_LATENESS_SQL),
+    "daily_volume_anomalies": (operations.daily_volume_anomalies, reports_sql.DAILY_VOLUME_ANOMALIES_SQL),
+    "land_feed_files": (exchange.land_feed_files, reports_sql.LAND_FEED_FILES_SQL),
+    "medallion_full_run": (build.medallion_full_run, reports_sql.MEDALLION_FULL_RUN_SQL),
 }
 
 
