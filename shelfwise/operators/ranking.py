@@ -46,3 +46,21 @@ def competition_rank(df: DataFrame, col: str, descending: bool, name: str) -> Da
     ranked = exclusive_prefix_sum(hist, order, "__c", "__before").select(
         col, (F.col("__before") + 1).alias(name))
     return df.join(ranked, df[col].eqNullSafe(ranked[col]), "left").drop(ranked[col])
+
+
+def top_k_with_ties(df: DataFrame, group: str, order: str, k: int, key: str, name: str = "rank",
+                    buckets: int = 64) -> DataFrame:
+    """Rows whose rank by ``order`` (descending; ties share the lowest rank) within ``group`` is <= k.
+
+    Ranking a whole group in one window task fails when one group holds most rows.
+    Rows are first ranked inside (group, hash bucket of ``key``) and only those with a
+    bucket rank <= k are kept: every row of the group's top k is among them, and so is
+    every row above it.  The exact rank is then computed over these candidates, at most
+    k (plus ties) per bucket.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(group, "__b").orderBy(F.col(order).desc())
+    candidates = df.withColumn("__b", bucket).withColumn("__lr", F.rank().over(local)) \
+        .where(F.col("__lr") <= k).drop("__b", "__lr")
+    final = Window.partitionBy(group).orderBy(F.col(order).desc())
+    return candidates.withColumn(name, F.rank().over(final).cast("int")).where(F.col(name) <= k)

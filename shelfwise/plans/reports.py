@@ -15,7 +15,7 @@ from shelfwise.contracts import EVENT_TYPE_STATUS
 from shelfwise.functions.money import ratio, sum_cents
 from shelfwise.functions.parsing import month_start, utc_date
 from shelfwise.operators.merge import first_copy_per_event, with_scalars
-from shelfwise.operators.ranking import competition_rank
+from shelfwise.operators.ranking import competition_rank, top_k_with_ties
 from shelfwise.plans.gold import net_revenue
 from shelfwise.plans.lake import Lake
 
@@ -40,7 +40,7 @@ def current_status(events: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("status", "event_type", "occurred_at"),
                       F.struct(F.col("occurred_at").isNotNull(), "occurred_at", "event_id"))
     per_order = events.groupBy("order_id").agg(
-        latest.alias("__l"), F.count_distinct("event_id").alias("events")
+        latest.alias("__l"), F.count(F.lit(1)).alias("events")
     )
     status, etype = F.col("__l.status"), F.col("__l.event_type")
     implied = implied_status(etype)
@@ -88,21 +88,23 @@ def attribute_campaigns(orders: DataFrame, campaigns: DataFrame, carry: tuple[st
     """Give each order the covering campaign that started last (ties: smallest id).
 
     A range join of every order to every campaign would grow with orders x campaigns.
-    Instead the distinct order dates (bounded by the calendar) are matched to the
-    campaigns covering them, one campaign is picked per date, and the pick is
-    joined back to the orders on the date, an equi-join.  ``carry`` names extra order
+    Instead each campaign is expanded to the days it covers, matched to the distinct
+    order dates (bounded by the calendar) by an equi-join, one campaign is picked per
+    date, and the pick is joined back to the orders on the date.  ``carry`` names extra order
     columns to keep.
     """
     dated = orders.select("order_id", "order_date", *carry).withColumn("__day", utc_date("order_date"))
     days = dated.select("__day").where(F.col("__day").isNotNull()).distinct()
-    camp = campaigns.select("campaign_id", "start_date", "end_date")
-    covering = days.join(
-        camp,
-        (F.col("start_date") <= F.col("__day"))
-        & (F.col("end_date").isNull() | (F.col("__day") <= F.col("end_date"))),
-    )
+    bounds = days.agg(F.min("__day").alias("__lo"), F.max("__day").alias("__hi"))
+    # Each campaign becomes one row per day it covers inside the span of order dates
+    # (an open end runs to the last order date), so matching is an equi-join on the day.
+    camp = with_scalars(campaigns.select("campaign_id", "start_date", "end_date"), bounds)
+    first = F.greatest(F.col("start_date"), F.col("__lo"))
+    last = F.least(F.coalesce(F.col("end_date"), F.col("__hi")), F.col("__hi"))
+    covered = camp.where(first <= last).select(
+        "campaign_id", "start_date", F.explode(F.sequence(first, last)).alias("__day"))
     # Latest start first, then the smallest id: the least (-start, id).
-    pick = covering.groupBy("__day").agg(
+    pick = covered.join(days, "__day", "left_semi").groupBy("__day").agg(
         F.min_by(F.struct("campaign_id", "start_date"),
                  F.struct(-F.unix_date("start_date"), F.col("campaign_id"))).alias("__c"),
     ).select("__day", F.col("__c.campaign_id").alias("campaign_id"),
@@ -144,7 +146,7 @@ def sessions_summary(clicks: DataFrame) -> DataFrame:
     per = clicks.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("occurred_at").alias("session_start"), F.max("occurred_at").alias("session_end"),
-        F.count_distinct("event_id").alias("events"),
+        F.count(F.lit(1)).alias("events"),
         n_type("PAGE_VIEW").alias("page_views"), n_type("PRODUCT_CLICK").alias("product_clicks"),
         n_type("ADD_TO_CART").alias("add_to_carts"), n_type("SEARCH").alias("searches"),
         F.count_distinct("product_id").alias("distinct_products"),
@@ -329,10 +331,8 @@ def top_products(sales_with_category: DataFrame, n: int = 10) -> DataFrame:
     per = sales_with_category.where(F.col("product_key").isNotNull()).groupBy(
         "category", "product_id", "product_name"
     ).agg(sum_cents("total_price").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
-    ranked = per.where(F.col("revenue").isNotNull()).withColumn(
-        "rank", F.rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc())).cast("int"))
-    return ranked.where(F.col("rank") <= n).select("category", "product_id", "product_name", "revenue", "units",
-                                                   "rank")
+    ranked = top_k_with_ties(per.where(F.col("revenue").isNotNull()), "category", "revenue", n, "product_id")
+    return ranked.select("category", "product_id", "product_name", "revenue", "units", "rank")
 
 
 def top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +350,7 @@ def customer_view(customers: DataFrame, sales: DataFrame, orders: DataFrame, foo
         F.count_distinct("order_id").alias("api_orders"), sum_cents("net_revenue").alias("order_net_revenue"),
         F.max("order_date").alias("__last_order"))
     v = footfall.where((F.col("event_type") == "STORE_ENTRY") & F.col("customer_id").isNotNull()) \
-        .groupBy("customer_id").agg(F.count_distinct("event_id").alias("store_visits"))
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("store_visits"))
     out = customers.select("customer_id", "full_name", "loyalty_tier") \
         .join(s, "customer_id", "left").join(o, "customer_id", "left").join(v, "customer_id", "left")
     return out.select(

@@ -238,3 +238,18 @@ def test_landing_round_trip_keeps_null_and_empty_apart(spark, tmp_path, feed):
     landing.write_landing(landing.landing_rows(df, f), f, str(tmp_path))
     back = landing.read_landing(spark, f, str(tmp_path)).drop("landing_day")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.select(*f.payload).collect()), key=str)
+
+
+def test_top_k_with_ties_matches_brute_force(spark):
+    from shelfwise.operators.ranking import top_k_with_ties
+
+    rnd = random.Random(9)
+    rows = [(rnd.choice("ab"), f"p{i}", float(rnd.randrange(30))) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, id string, v double")
+    got = {(r.g, r.id): r.rank for r in top_k_with_ties(df, "g", "v", 10, "id", buckets=7).collect()}
+    want = {}
+    for g, i, v in rows:
+        rank = 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)
+        if rank <= 10:
+            want[(g, i)] = rank
+    assert got == want
