@@ -32,23 +32,25 @@ def _write_counted(df: DataFrame, writer_fn) -> int:
     return int(obs.get["rows"])
 
 
-def load_bronze(spark: SparkSession, batch: DataFrame, feed: str, path: str) -> tuple[int, int]:
+def load_bronze(spark: SparkSession, batch: DataFrame, feed: str, path: str,
+                count_raw: bool = False) -> tuple[int | None, int]:
     """Append a batch of landed rows to a bronze table, insert-only on the feed key.
 
-    Creates the table when missing.  Returns (raw rows, written rows).  Appending is
-    idempotent for one writer: a rerun finds every key present and writes nothing.
+    Creates the table when missing.  Returns (raw rows or None, written rows).  The raw
+    count costs a pass of its own, so it is taken only when ``count_raw`` is set.
+    Appending is idempotent for one writer: a rerun finds every key present and
+    writes nothing.
     """
     f = FEEDS[feed]
     kept = first_landed_rows(batch.select(*f.raw_columns), f.key, f.file, f.arrival)
     if path_exists(spark, path):
         kept = new_keys_only(kept, spark.read.parquet(path), f.key)
     rows = with_ingestion_date(kept, f).select(*f.bronze_columns)
-    raw_obs = Observation()
-    batch_counted = batch.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    # The raw count rides on a cheap pass of its own so it is known even when nothing is new.
-    batch_counted.write.format("noop").mode("overwrite").save()
-    written = _write_counted(rows, lambda d: d.write.mode("append").partitionBy("_ingestion_date").parquet(path))
-    return int(raw_obs.get["rows"]), written
+    raw_count = batch.count() if count_raw else None
+    # Group rows by ingestion day so each day's folder gets few files.
+    written = _write_counted(rows.hint("rebalance", "_ingestion_date"),
+                             lambda d: d.write.mode("append").partitionBy("_ingestion_date").parquet(path))
+    return raw_count, written
 
 
 def _rebuild(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> int:
@@ -66,11 +68,11 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
     lake = Lake(spark, raw_root)
     counts: list[tuple[str, str, int]] = []
     for feed in FEEDS:
-        _, _ = load_bronze(spark, lake.raw(feed), feed, f"{warehouse}/bronze/{feed}")
+        load_bronze(spark, lake.raw(feed), feed, f"{warehouse}/bronze/{feed}")
         total = spark.read.parquet(f"{warehouse}/bronze/{feed}").count()
         counts.append(("bronze", feed, total))
     for feed in FEEDS:
-        rows = silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed)
+        rows = silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed).hint("rebalance", "_ingestion_date")
         counts.append(("silver", feed, _rebuild(spark, rows, f"{warehouse}/silver/{feed}", ("_ingestion_date",))))
 
     def silver_table(feed: str) -> DataFrame:
@@ -99,8 +101,10 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
     }
     for name, df in facts.items():
         parts = gold.FACT_PARTITIONS[name]
-        # Rebalance by the partition columns so each year-month gets few, full files.
-        counts.append(("gold", name, _rebuild(spark, df.repartition(*parts), f"{warehouse}/gold/{name}", parts)))
+        # Rebalance by the partition columns: few files per year-month, and adaptive
+        # execution splits a large month over several tasks.
+        counts.append(("gold", name, _rebuild(spark, df.hint("rebalance", *parts), f"{warehouse}/gold/{name}",
+                                              parts)))
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
@@ -196,7 +200,7 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     parts = gold.FACT_PARTITIONS["fact_sales"]
     path = f"{warehouse}/gold/fact_sales"
     if initial:
-        _rebuild(spark, fact.repartition(*parts), path, parts)
+        _rebuild(spark, fact.hint("rebalance", *parts), path, parts)
         return spark.read.parquet(path)
     new_lines = new_keys_only(sales, before_load, SALES.key)
     touched = _partitions_of(new_lines)
@@ -205,7 +209,7 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     # One row per year-month: bounded by the calendar, so it is broadcast.
     touched = touched.distinct()
     redo = fact.join(F.broadcast(touched), [fact[p].eqNullSafe(touched[p]) for p in parts], "left_semi")
-    redo.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    redo.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*parts).parquet(path)
     return spark.read.parquet(path)
 

@@ -44,7 +44,7 @@ def test_bronze_rerun_adds_nothing(spark, sf001):
     lake = Lake(spark, sf001)
     path = f"{warehouse}/bronze/orders"
     _, first = build.load_bronze(spark, lake.raw("orders"), "orders", path)
-    raw, second = build.load_bronze(spark, lake.raw("orders"), "orders", path)
+    raw, second = build.load_bronze(spark, lake.raw("orders"), "orders", path, count_raw=True)
     assert first == medallion.bronze_orders(spark, sf001).count() and second == 0 and raw > 0
 
 
