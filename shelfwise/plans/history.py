@@ -185,10 +185,14 @@ def cumulative_channel_totals(raw_sales: DataFrame) -> DataFrame:
     silver row is therefore counted from its file's landing day on: totals are a
     running sum per channel over landing days.
     """
-    kept = silver(bronze(raw_sales, SALES), SALES)
     days = raw_sales.select(utc_date("landed_at").alias("landing_day")).distinct()
+    return cumulative_totals(silver(bronze(raw_sales, SALES), SALES), days)
+
+
+def cumulative_totals(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """Running transactions and revenue per channel over ``days``, from silver rows with _ingestion_date."""
     # Every row of a file lands on the same day, so a row's _ingestion_date is its file's day.
-    agg = kept.groupBy("channel", F.col("_ingestion_date").alias("__day")).agg(
+    agg = sales.groupBy("channel", F.col("_ingestion_date").alias("__day")).agg(
         F.count(F.lit(1)).alias("__n"), F.sum(F.col("total_price").cast("decimal(18,2)")).alias("__s"))
     span = agg.groupBy("channel").agg(F.min("__day").alias("__first"))
     last = days.agg(F.max("landing_day").alias("__last"))

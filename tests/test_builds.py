@@ -58,3 +58,30 @@ def test_landing_folder_reads_back_exactly(spark, sf001):
         back = landing.read_landing(spark, f, folder).select(*f.payload, F.col("landing_day"))
         want = rows.select(*f.payload, "landing_day")
         assert Counter(map(tuple, back.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_day_by_day_replay_with_restart_equals_closed_form(spark, data_dir):
+    from shelfwise.plans import daily, history
+
+    root = os.path.join(data_dir, "sf0.001")
+    warehouse = new_run_folder(spark, "test-replay")
+    days = daily.landing_days(spark.read.parquet(f"{root}/sales_transactions.parquet"))
+    # Stop part-way, then resume from the committed day.
+    daily.replay_sales_loads(spark, root, warehouse, until=days[len(days) // 3])
+    got = daily.replay_sales_loads(spark, root, warehouse)
+    want = history.backfill_by_landing_day(spark, root)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_keys_by_day_with_restart_equal_closed_form(spark, data_dir):
+    from shelfwise.plans import daily, history
+
+    root = os.path.join(data_dir, "sf0.001")
+    warehouse = new_run_folder(spark, "test-keys")
+    raw = spark.read.parquet(f"{root}/customer_master.parquet")
+    days = daily.landing_days(raw)
+    daily.assign_keys_by_day(spark, root, warehouse, until=days[len(days) // 2])
+    got = daily.assign_keys_by_day(spark, root, warehouse)
+    want = history.surrogate_key_stable_extension(spark, root)
+    assert Counter(map(tuple, got.select("customer_id", "customer_key", "first_load_day").collect())) == \
+        Counter(map(tuple, want.collect()))
