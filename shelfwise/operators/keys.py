@@ -4,9 +4,10 @@
 Here members are range-partitioned by the natural key and sorted inside each
 partition; each row's position inside its partition comes from
 ``monotonically_increasing_id`` and each partition's offset from a running sum of
-the per-partition counts, a table with one row per partition.  The ranged data are
-checkpointed first, so that the sampled range bounds used for counting are the same
-ones used for numbering, and so that a lost executor recomputes from the checkpoint.
+the per-partition counts, a table with one row per partition.  The input is
+materialised once, and the ranged data are checkpointed, so that the sampled range
+bounds used for counting are the same ones used for numbering, and so that a lost
+executor recomputes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
+# Keyed tables up to this many rows are marked for broadcast in later joins.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def _partitions_for(df: DataFrame) -> int:
@@ -34,8 +37,11 @@ def dense_keys(df: DataFrame, order_by: Sequence[str], name: str, start: int | s
     be a column name holding the first key (the same value on every row).
     """
     n = partitions or _partitions_for(df)
+    # Range partitioning first samples its input in a job of its own; materialising the
+    # input keeps that sample from recomputing everything upstream a second time.
+    members = df.checkpoint(eager=True)
     ranged = (
-        df.repartitionByRange(n, *order_by)
+        members.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -52,4 +58,7 @@ def dense_keys(df: DataFrame, order_by: Sequence[str], name: str, start: int | s
     keyed = ranged.join(F.broadcast(offsets), part == F.col("__part"))
     key = (base + F.col("__offset") + F.col("__mid").bitwiseAND(F.lit(_ROW_MASK))).cast("int")
     out_cols = [c for c in df.columns if c != name]
-    return keyed.select(key.alias(name), *out_cols)
+    out = keyed.select(key.alias(name), *out_cols)
+    # Materialised members carry no size statistics, so the optimizer cannot choose a
+    # broadcast by itself; their row count is checked here instead.
+    return F.broadcast(out) if members.count() <= BROADCAST_MAX_ROWS else out

@@ -36,11 +36,14 @@ def first_landed_rows(df: DataFrame, keys: Sequence[str], file_col: str, arrival
     Loading all files at once, file by file, or twice gives the same rows, because the
     rule only depends on the global file order.
     """
-    order = F.struct(F.col("__file_first"), F.col(file_col))
-    files = df.groupBy(file_col).agg(F.min(arrival_col).alias("__file_first"))
-    ranked = df.join(files, file_col).withColumn("__order", order)
-    first = ranked.groupBy(*keys).agg(F.min("__order").alias("__first"))
-    kept = join_null_safe(ranked, first, keys).where(F.col("__order") == F.col("__first"))
+    # One pre-aggregate per (key, file) feeds both the file order and each key's first
+    # file; it collapses repeats map-side, so a hot key or a huge file costs no more
+    # than its distinct (key, file) pairs.
+    per_key_file = df.groupBy(*keys, file_col).agg(F.min(arrival_col).alias("__kf"))
+    files = per_key_file.groupBy(file_col).agg(F.min("__kf").alias("__file_first"))
+    first = per_key_file.join(files, file_col).groupBy(*keys).agg(
+        F.min(F.struct(F.col("__file_first"), F.col(file_col))).alias("__first"))
+    kept = join_null_safe(df, first, keys).where(F.col(file_col) == F.col(f"__first.{file_col}"))
     return kept.select(*df.columns)
 
 

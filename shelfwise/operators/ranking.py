@@ -21,7 +21,9 @@ def exclusive_prefix_sum(df: DataFrame, order: Column, weight: str, name: str,
     rows are ordered arbitrarily.
     """
     n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    ranged = df.repartitionByRange(n, order).withColumn("__p", F.spark_partition_id()).checkpoint(eager=True)
+    # Materialise the input so the range sample does not recompute it.
+    ranged = df.checkpoint(eager=True).repartitionByRange(n, order) \
+        .withColumn("__p", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("__p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("__p").agg(F.sum(weight).alias("__t"))
     # One row per range partition: tiny and bounded, so it is broadcast.

@@ -8,6 +8,7 @@ report reading two facts plans one scan per raw table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +67,19 @@ class Lake:
     def dim_campaign(self) -> DataFrame:
         return gold.dim_campaign(self.silver("campaigns"))
 
+    def prepare(self, *names: str) -> None:
+        """Build several dimensions at once.
+
+        Each dimension materialises its members when built; independent builds are
+        submitted together so Spark can run their jobs side by side.
+        """
+        with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+            list(pool.map(lambda n: getattr(self, n), names))
+
     # Facts --------------------------------------------------------------
     @cached_property
     def fact_sales(self) -> DataFrame:
+        self.prepare("dim_customer", "dim_product", "dim_store")
         return gold.fact_sales(self.silver("sales_transactions"), self.dim_customer, self.dim_product,
                                self.dim_store)
 
@@ -78,6 +89,7 @@ class Lake:
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
+        self.prepare("dim_product", "dim_store")
         return gold.fact_inventory(self.silver("inventory_snapshot"), self.dim_product, self.dim_store)
 
     @cached_property

@@ -374,7 +374,9 @@ def rfm_scores(sales: DataFrame, reference_day: str = "2025-07-01") -> DataFrame
             F.max(utc_date("transaction_date")).alias("__last"),
             F.count_distinct("order_id").alias("frequency"),
             F.coalesce(sum_cents("total_price"), F.lit(0.0)).alias("monetary"))
-    per = per.withColumn("recency_days", F.datediff(F.lit(reference_day).cast("date"), "__last").cast("int"))
+    # One row per customer, read by the three ranks and the final join: materialised once.
+    per = per.withColumn("recency_days", F.datediff(F.lit(reference_day).cast("date"), "__last").cast("int")) \
+        .checkpoint(eager=True)
     # Scores need global ranks over all customers; competition_rank ranks a histogram
     # of distinct values with range partitions, so no single task sorts every customer.
     total = per.agg(F.count(F.lit(1)).alias("__N"))
