@@ -75,3 +75,66 @@ def assign_keys_by_day(spark: SparkSession, raw_root: str, warehouse: str, until
         replace_folder(spark, path + ".__staged", path)
         write_marker(spark, marker, str(d))
     return spark.read.parquet(path)
+
+
+def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+    """Upsert a batch into a current-state table: per key, the row greatest in ``order`` wins.
+
+    Because the winner depends only on ``order``, applying batches in any sequence, a
+    late batch, or the same batch twice gives the same table.  The table is rewritten
+    through a staging folder.
+    """
+    from shelfwise.operators.merge import latest_per_key
+
+    merged = batch
+    if path_exists(spark, path):
+        merged = spark.read.parquet(path).unionByName(batch)
+    current = latest_per_key(merged, keys, order, drop_null_keys=True)
+    current.write.mode("overwrite").parquet(path + ".__staged")
+    replace_folder(spark, path + ".__staged", path)
+
+
+def upsert_orders_by_run(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
+    """Apply API order runs one landing day at a time to the current orders table."""
+    from shelfwise.contracts import ORDERS
+
+    records = Lake(spark, raw_root).raw("orders").select(*ORDERS.payload, "run_id", "fetched_at")
+    path, marker = f"{warehouse}/orders_current", f"{warehouse}/_orders_committed_day"
+    for d in _pending(spark, landing_days(records, "fetched_at"), marker, None):
+        upsert_latest(spark, records.where(utc_date("fetched_at") == F.lit(d)), path, ["order_id"], ["fetched_at"])
+        write_marker(spark, marker, str(d))
+    return spark.read.parquet(path)
+
+
+HISTORY_BUCKETS = 64
+
+
+def merge_customer_extracts(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
+    """Merge each landing day's customer extracts into type-2 history.
+
+    Cleaned extract rows are kept, insert-only, in a table bucketed by a hash of the
+    customer id; each day's merge recomputes the versions of the buckets that day
+    touched (a late extract takes its place by extract_date) and overwrites only
+    those buckets of the history table.
+    """
+    from shelfwise.plans.history import customer_history
+
+    cleaned = Lake(spark, raw_root).cleaned_all("customer_master").drop("_ingestion_date")
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(HISTORY_BUCKETS)).alias("bucket")
+    extracts, history = f"{warehouse}/customer_extracts", f"{warehouse}/customer_history"
+    marker = f"{warehouse}/_history_committed_day"
+    for d in _pending(spark, landing_days(cleaned), marker, until):
+        day_rows = cleaned.where(utc_date("landed_at") == F.lit(d)).select("*", bucket)
+        new_rows = day_rows
+        if path_exists(spark, extracts):
+            from shelfwise.operators.merge import join_null_safe
+
+            new_rows = join_null_safe(day_rows, spark.read.parquet(extracts), day_rows.columns, "left_anti")
+        new_rows.write.mode("append").partitionBy("bucket").parquet(extracts)
+        touched = day_rows.select("bucket").distinct()
+        rows = spark.read.parquet(extracts).join(F.broadcast(touched), "bucket", "left_semi")
+        versions = customer_history(rows).select("*", bucket)
+        versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
+            .parquet(history)
+        write_marker(spark, marker, str(d))
+    return spark.read.parquet(history).drop("bucket")

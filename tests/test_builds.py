@@ -85,3 +85,25 @@ def test_keys_by_day_with_restart_equal_closed_form(spark, data_dir):
     want = history.surrogate_key_stable_extension(spark, root)
     assert Counter(map(tuple, got.select("customer_id", "customer_key", "first_load_day").collect())) == \
         Counter(map(tuple, want.collect()))
+
+
+def test_orders_upserted_run_by_run_equal_batch(spark, data_dir):
+    from shelfwise.plans import daily, history
+
+    root = os.path.join(data_dir, "sf0.001")
+    warehouse = new_run_folder(spark, "test-upsert")
+    got = daily.upsert_orders_by_run(spark, root, warehouse)
+    want = history.orders_latest_upsert(spark, root)
+    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_history_merged_day_by_day_equals_batch(spark, data_dir):
+    from shelfwise.plans import daily, history
+
+    root = os.path.join(data_dir, "sf0.001")
+    warehouse = new_run_folder(spark, "test-history")
+    days = daily.landing_days(spark.read.parquet(f"{root}/customer_master.parquet"))
+    daily.merge_customer_extracts(spark, root, warehouse, until=days[len(days) // 2])
+    got = daily.merge_customer_extracts(spark, root, warehouse)
+    want = history.customer_scd2(spark, root)
+    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
