@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.contracts import EVENT_FEEDS, FEEDS
 from shelfwise.plans.lake import Lake
 from shelfwise.sources import landing
+from shelfwise.sources.raw import feed_for_landing_day, flatten_order_pages, read_table
 from shelfwise.sources.workspace import new_run_folder
 
 
@@ -30,3 +31,13 @@ def event_messages(lake: Lake) -> DataFrame:
 def event_message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Every event as its broker message: feed, event_id and the JSON text."""
     return event_messages(Lake(spark, root))
+
+
+def order_pages_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order record of every kept API page, with its run, fetch time and page."""
+    return flatten_order_pages(read_table(spark, root, "order_pages"))
+
+
+def sales_for_landing_day(spark: SparkSession, root: str, day: str = "2025-03-04") -> DataFrame:
+    """The rows one daily sales load reads: those landed in the day's folder."""
+    return feed_for_landing_day(Lake(spark, root).raw("sales_transactions"), "sales_transactions", day)

@@ -464,3 +464,42 @@ MEDALLION_FULL_RUN_SQL = " UNION ALL ".join(
         ("fact_clickstream", f"SELECT * FROM ({SILVER_SQL['clickstream']}) c"),
         ("fact_footfall", f"SELECT * FROM ({SILVER_SQL['footfall']}) f"))]
 )
+
+
+ORDER_PAGES_FLATTEN_SQL = _raw(FEEDS["orders"])
+
+FEED_FOR_LANDING_DAY_SQL = (
+    "SELECT * FROM sales_transactions WHERE starts_with(source_file, 'batch/sales_transactions/2025-03-04/')"
+)
+
+# Streams: the final result after all files have arrived.
+STREAM_EVENT_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS feed, event_id, occurred_at, landed_at, source_file, _ingestion_date FROM ({BRONZE_SQL[n]}) b"
+    for n in ("order_events", "clickstream", "footfall")
+)
+
+STREAM_ORDER_EVENTS_TO_TABLE_SQL = (
+    "SELECT event_id, event_type, occurred_at, order_id, customer_id, status, warehouse_id, carrier, landed_at"
+    " FROM order_events WHERE event_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY"
+    " landed_at, event_type NULLS FIRST, occurred_at NULLS FIRST, order_id NULLS FIRST, customer_id NULLS FIRST,"
+    " status NULLS FIRST, warehouse_id NULLS FIRST, carrier NULLS FIRST) = 1"
+)
+
+STREAM_STORE_OCCUPANCY_SQL = (
+    "SELECT store_id, count(*) FILTER (WHERE t = 'STORE_ENTRY') AS entries,"
+    " count(*) FILTER (WHERE t = 'STORE_EXIT') AS exits,"
+    " count(*) FILTER (WHERE t = 'STORE_ENTRY') - count(*) FILTER (WHERE t = 'STORE_EXIT') AS occupancy,"
+    " max(ts) AS last_event_at FROM (SELECT store_id, upper(trim(event_type)) AS t, "
+    + _parse("occurred_at", "timestamp") + " AS ts FROM footfall QUALIFY row_number() OVER (PARTITION BY event_id"
+    " ORDER BY landed_at) = 1) f WHERE store_id IS NOT NULL AND t IN ('STORE_ENTRY', 'STORE_EXIT') GROUP BY 1"
+)
+
+LIVE_EVENT_COUNTS_SQL = (
+    "SELECT feed, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,"
+    " time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end, t AS event_type, count(*) AS events FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{n}' AS feed, upper(trim(event_type)) AS t, {_parse('occurred_at', 'timestamp')} AS ts FROM {n}"
+        " QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landed_at) = 1"
+        for n in ("order_events", "clickstream", "footfall"))
+    + ") e WHERE t IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3, 4"
+)
