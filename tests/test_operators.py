@@ -253,3 +253,31 @@ def test_top_k_with_ties_matches_brute_force(spark):
         if rank <= 10:
             want[(g, i)] = rank
     assert got == want
+
+
+def test_csv_reader_rejects_a_file_with_other_column_order(spark, tmp_path):
+    f = FEEDS["inventory_snapshot"]
+    good = tmp_path / "batch" / "2025-01-01"
+    good.mkdir(parents=True)
+    # Made-up snapshot rows.
+    (good / "a.csv").write_text(",".join(f.payload) + "\n2025-01-01,P1,STORE_1,,5,,\n")
+    assert landing.read_csv_feed(spark, str(tmp_path / "batch"), f).count() == 1
+    other = tmp_path / "batch" / "2025-01-02"
+    other.mkdir()
+    (other / "b.csv").write_text(",".join(reversed(f.payload)) + "\n,,5,,STORE_1,P1,2025-01-02\n")
+    with pytest.raises(Exception):
+        landing.read_csv_feed(spark, str(tmp_path / "batch"), f).collect()
+
+
+def test_json_array_reader_and_envelope(spark, tmp_path):
+    f = FEEDS["footfall"]
+    (tmp_path / "empty.json").write_text("[]")
+    # Made-up door-sensor events.
+    (tmp_path / "two.json").write_text('[{"event_id": "ff_1", "event_type": "STORE_ENTRY"}, {"event_id": "ff_2"}]')
+    df = landing.read_json_feed(spark, str(tmp_path), f, arrays=True)
+    assert df.columns == list(f.payload) and sorted(r.event_id for r in df.collect()) == ["ff_1", "ff_2"]
+    responses = spark.createDataFrame(
+        [("b1", '{"batch_size": 2, "data": [{"event_id": "ff_3", "store_id": "STORE_2"}, null]}'),
+         ("b2", '{"batch_size": 0, "data": []}')], "batch string, body string")
+    out = landing.unwrap_envelope(responses, "body", f).collect()
+    assert [(r.event_id, r.store_id, r.batch) for r in out] == [("ff_3", "STORE_2", "b1")]
