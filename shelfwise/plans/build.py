@@ -9,6 +9,8 @@ Row counts are collected with ``observe`` while writing, without a second scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,51 +62,70 @@ def _rebuild(spark: SparkSession, df: DataFrame, path: str, partition_by=()) ->
     return count
 
 
+def _in_parallel(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent table writes side by side; each is its own Spark job."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
     """Build all nine feeds through bronze and silver, then dimensions, then facts.
 
-    Returns one row per written table: layer, table_name, row_count.
+    Layers run in dependency order; the tables inside a layer are independent and are
+    written concurrently.  Returns one row per written table: layer, table_name, row_count.
     """
     lake = Lake(spark, raw_root)
-    counts: list[tuple[str, str, int]] = []
-    for feed in FEEDS:
-        load_bronze(spark, lake.raw(feed), feed, f"{warehouse}/bronze/{feed}")
-        total = spark.read.parquet(f"{warehouse}/bronze/{feed}").count()
-        counts.append(("bronze", feed, total))
-    for feed in FEEDS:
-        rows = silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed).hint("rebalance", "_ingestion_date")
-        counts.append(("silver", feed, _rebuild(spark, rows, f"{warehouse}/silver/{feed}", ("_ingestion_date",))))
+
+    def bronze_task(feed):
+        def run():
+            load_bronze(spark, lake.raw(feed), feed, f"{warehouse}/bronze/{feed}")
+            return spark.read.parquet(f"{warehouse}/bronze/{feed}").count()
+        return run
+
+    def silver_task(feed):
+        def run():
+            rows = silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed).hint("rebalance", "_ingestion_date")
+            return _rebuild(spark, rows, f"{warehouse}/silver/{feed}", ("_ingestion_date",))
+        return run
+
+    bronze_counts = _in_parallel({feed: bronze_task(feed) for feed in FEEDS})
+    silver_counts = _in_parallel({feed: silver_task(feed) for feed in FEEDS})
 
     def silver_table(feed: str) -> DataFrame:
         return spark.read.parquet(f"{warehouse}/silver/{feed}")
 
-    dims = {
-        "dim_customer": gold.dim_customer(silver_table("customer_master")),
-        "dim_product": gold.dim_product(silver_table("product_catalog")),
-        "dim_store": gold.dim_store(silver_table("inventory_snapshot")),
-        "dim_campaign": gold.dim_campaign(silver_table("campaigns")),
+    dim_builders = {
+        "dim_customer": lambda: gold.dim_customer(silver_table("customer_master")),
+        "dim_product": lambda: gold.dim_product(silver_table("product_catalog")),
+        "dim_store": lambda: gold.dim_store(silver_table("inventory_snapshot")),
+        "dim_campaign": lambda: gold.dim_campaign(silver_table("campaigns")),
     }
-    for name, df in dims.items():
-        counts.append(("gold", name, _rebuild(spark, df, f"{warehouse}/gold/{name}")))
+    dim_counts = _in_parallel({name: (lambda n=name, b=build: _rebuild(spark, b(), f"{warehouse}/gold/{n}"))
+                               for name, build in dim_builders.items()})
 
     def dim(name: str) -> DataFrame:
         return spark.read.parquet(f"{warehouse}/gold/{name}")
 
-    facts = {
-        "fact_sales": gold.fact_sales(silver_table("sales_transactions"), dim("dim_customer"), dim("dim_product"),
-                                      dim("dim_store")),
-        "fact_orders": gold.fact_orders(silver_table("orders"), dim("dim_customer")),
-        "fact_inventory": gold.fact_inventory(silver_table("inventory_snapshot"), dim("dim_product"),
-                                              dim("dim_store")),
-        "fact_clickstream": gold.fact_clickstream(silver_table("clickstream"), dim("dim_product")),
-        "fact_footfall": gold.fact_footfall(silver_table("footfall"), dim("dim_store")),
+    fact_builders = {
+        "fact_sales": lambda: gold.fact_sales(silver_table("sales_transactions"), dim("dim_customer"),
+                                              dim("dim_product"), dim("dim_store")),
+        "fact_orders": lambda: gold.fact_orders(silver_table("orders"), dim("dim_customer")),
+        "fact_inventory": lambda: gold.fact_inventory(silver_table("inventory_snapshot"), dim("dim_product"),
+                                                      dim("dim_store")),
+        "fact_clickstream": lambda: gold.fact_clickstream(silver_table("clickstream"), dim("dim_product")),
+        "fact_footfall": lambda: gold.fact_footfall(silver_table("footfall"), dim("dim_store")),
     }
-    for name, df in facts.items():
+
+    def fact_task(name, build):
         parts = gold.FACT_PARTITIONS[name]
         # Rebalance by the partition columns: few files per year-month, and adaptive
         # execution splits a large month over several tasks.
-        counts.append(("gold", name, _rebuild(spark, df.hint("rebalance", *parts), f"{warehouse}/gold/{name}",
-                                              parts)))
+        return lambda: _rebuild(spark, build().hint("rebalance", *parts), f"{warehouse}/gold/{name}", parts)
+
+    fact_counts = _in_parallel({name: fact_task(name, build) for name, build in fact_builders.items()})
+    counts = ([("bronze", n, c) for n, c in bronze_counts.items()] + [("silver", n, c) for n, c in silver_counts.items()]
+              + [("gold", n, c) for n, c in dim_counts.items()] + [("gold", n, c) for n, c in fact_counts.items()])
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
