@@ -102,10 +102,21 @@ def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-12
 
 def _lookup(fact: DataFrame, dim: DataFrame, natural: str, key: str, fact_col: str | None = None,
             extra: tuple[str, ...] = ()) -> DataFrame:
-    """Left join a dimension's key (and ``extra`` columns) on the exact natural id."""
+    """Left join a dimension's key (and ``extra`` columns) on the exact natural id.
+
+    Null ids can never match.  In a shuffle join they would all hash to one partition
+    (a sizeable share of sales lines has no customer or store), so each null id is
+    replaced in the join key by a distinct value no member has: a marker character
+    followed by a hash of the row.
+    """
     fact_col = fact_col or natural
     right = dim.select(F.col(natural).alias(f"__{key}_id"), key, *extra)
-    return fact.join(right, fact[fact_col] == right[f"__{key}_id"], "left").drop(f"__{key}_id")
+    spread = F.when(F.col(fact_col).isNull(),
+                    F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in fact.columns]).cast("string"))) \
+        .otherwise(F.col(fact_col))
+    keyed = fact.withColumn(f"__{key}_probe", spread)
+    joined = keyed.join(right, keyed[f"__{key}_probe"] == right[f"__{key}_id"], "left")
+    return joined.drop(f"__{key}_id", f"__{key}_probe")
 
 
 def _date_parts(d, prefix: str):
