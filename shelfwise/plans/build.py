@@ -2,8 +2,9 @@
 
 Tables live under a warehouse folder as ``<layer>/<name>``.  Bronze tables are
 appended insert-only (only keys not yet present); silver tables, dimensions and facts
-are rebuilt: each is written to a staging folder and swapped in when complete, so a
-failed step leaves every earlier table readable and the build can simply be rerun.
+are rebuilt: each rebuild is a new version folder and the newest complete one is
+current, so a failed step leaves every earlier table readable and the build can
+simply be rerun.
 Row counts are collected with ``observe`` while writing, without a second scan.
 """
 
@@ -22,7 +23,8 @@ from shelfwise.operators.merge import first_landed_rows, new_keys_only, with_sca
 from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.layers import silver, with_ingestion_date
-from shelfwise.sources.workspace import new_run_folder, path_exists, replace_folder
+from shelfwise.sources.workspace import (current_version, new_run_folder, new_version_path, path_exists,
+                                         read_current)
 
 DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_campaign")
 FACTS = ("fact_sales", "fact_orders", "fact_inventory", "fact_clickstream", "fact_footfall")
@@ -56,10 +58,9 @@ def load_bronze(spark: SparkSession, batch: DataFrame, feed: str, path: str,
 
 
 def _rebuild(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> int:
-    staged = path + ".__staged"
-    count = _write_counted(df, lambda d: d.write.mode("overwrite").partitionBy(*partition_by).parquet(staged))
-    replace_folder(spark, staged, path)
-    return count
+    """Write a full rebuild as a new version of the table; the previous version stays readable."""
+    version = new_version_path(path)
+    return _write_counted(df, lambda d: d.write.mode("errorifexists").partitionBy(*partition_by).parquet(version))
 
 
 def _in_parallel(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
@@ -93,7 +94,7 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
     silver_counts = _in_parallel({feed: silver_task(feed) for feed in FEEDS})
 
     def silver_table(feed: str) -> DataFrame:
-        return spark.read.parquet(f"{warehouse}/silver/{feed}")
+        return read_current(spark, f"{warehouse}/silver/{feed}")
 
     dim_builders = {
         "dim_customer": lambda: gold.dim_customer(silver_table("customer_master")),
@@ -105,7 +106,7 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
                                for name, build in dim_builders.items()})
 
     def dim(name: str) -> DataFrame:
-        return spark.read.parquet(f"{warehouse}/gold/{name}")
+        return read_current(spark, f"{warehouse}/gold/{name}")
 
     fact_builders = {
         "fact_sales": lambda: gold.fact_sales(silver_table("sales_transactions"), dim("dim_customer"),
@@ -175,7 +176,7 @@ def _dims(spark: SparkSession, warehouse: str, previous: bool) -> dict[str, Data
         return silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed)
 
     def prev(name):
-        return spark.read.parquet(f"{warehouse}/gold/{name}") if previous else None
+        return read_current(spark, f"{warehouse}/gold/{name}") if previous else None
 
     cust = gold.current_members(sv("customer_master"), "customer_id").withColumn(
         "full_name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
@@ -215,14 +216,14 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     changed = None if initial else _changed_ids(spark, warehouse, dims)
     for name, df in dims.items():
         _rebuild(spark, df, f"{warehouse}/gold/{name}")
-    dim = {n: spark.read.parquet(f"{warehouse}/gold/{n}") for n in dims}
+    dim = {n: read_current(spark, f"{warehouse}/gold/{n}") for n in dims}
     sales = silver(spark.read.parquet(sales_path), SALES)
     fact = gold.fact_sales(sales, dim["dim_customer"], dim["dim_product"], dim["dim_store"])
     parts = gold.FACT_PARTITIONS["fact_sales"]
     path = f"{warehouse}/gold/fact_sales"
     if initial:
         _rebuild(spark, fact.hint("rebalance", *parts), path, parts)
-        return spark.read.parquet(path)
+        return read_current(spark, path)
     new_lines = new_keys_only(sales, before_load, SALES.key)
     touched = _partitions_of(new_lines)
     for id_col, ids in changed.items():
@@ -230,9 +231,12 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     # One row per year-month: bounded by the calendar, so it is broadcast.
     touched = touched.distinct()
     redo = fact.join(F.broadcast(touched), [fact[p].eqNullSafe(touched[p]) for p in parts], "left_semi")
+    # Rewrites the touched year-month folders of the current version in place; the
+    # other folders keep their files.
+    current = current_version(spark, path)
     redo.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*parts).parquet(path)
-    return spark.read.parquet(path)
+        .partitionBy(*parts).parquet(current)
+    return spark.read.parquet(current)
 
 
 def _partitions_of(sales: DataFrame) -> DataFrame:
@@ -242,7 +246,7 @@ def _partitions_of(sales: DataFrame) -> DataFrame:
 
 def _changed_ids(spark: SparkSession, warehouse: str, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Natural ids whose lookup result differs between the stored and the refreshed dimensions."""
-    old = {n: spark.read.parquet(f"{warehouse}/gold/{n}") for n in dims}
+    old = {n: read_current(spark, f"{warehouse}/gold/{n}") for n in dims}
     new_customers = dims["dim_customer"].select("customer_id").join(old["dim_customer"], "customer_id", "left_anti")
     new_stores = dims["dim_store"].select("store_id").join(old["dim_store"], "store_id", "left_anti")
     cur = dims["dim_product"].select("product_id", "price", "cost")
@@ -251,7 +255,7 @@ def _changed_ids(spark: SparkSession, warehouse: str, dims: dict[str, DataFrame]
     products = cur.join(prev, "product_id", "left").where(
         F.col("__seen").isNull() | ~F.col("price").eqNullSafe(F.col("__p")) | ~F.col("cost").eqNullSafe(F.col("__c"))
     ).select("product_id")
-    # Materialised before the dimensions are swapped, since they read the stored tables.
+    # Materialised now, while the stored versions are the current ones.
     return {"customer_id": new_customers.checkpoint(eager=True), "store_id": new_stores.checkpoint(eager=True),
             "product_id": products.checkpoint(eager=True)}
 

@@ -10,6 +10,7 @@ brought to the driver.
 
 from __future__ import annotations
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from shelfwise.plans.build import load_bronze
 from shelfwise.plans.history import cumulative_totals, extend_keys
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.layers import silver
-from shelfwise.sources.workspace import path_exists, read_marker, replace_folder, write_marker
+from shelfwise.sources.workspace import new_version_path, path_exists, read_current, read_marker, write_marker
 
 
 def landing_days(raw: DataFrame, arrival: str = "landed_at") -> list[date]:
@@ -54,8 +55,8 @@ def replay_sales_loads(spark: SparkSession, raw_root: str, warehouse: str, until
 def assign_keys_by_day(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
     """Key customers load by load: new ids of each landing day get keys above the current maximum.
 
-    The key map is rewritten after each load (staged, then swapped in) and a marker
-    records the day, so a stopped run resumes after the last completed load.
+    The key map is written as a new version after each load and a marker records the
+    day, so a stopped run resumes after the last completed load.
     """
     feed = FEEDS["customer_master"]
     raw = Lake(spark, raw_root).raw("customer_master")
@@ -65,16 +66,15 @@ def assign_keys_by_day(spark: SparkSession, raw_root: str, warehouse: str, until
     for d in _pending(spark, landing_days(raw), marker, until):
         ids = raw.where(utc_date("landed_at") == F.lit(d)).select("customer_id")
         if path_exists(spark, path):
-            current = spark.read.parquet(path)
+            current = read_current(spark, path)
         else:
             current = spark.createDataFrame([], "customer_id string, customer_key bigint, first_load_day date")
         extended = extend_keys(current.select("customer_id", "customer_key"), ids, "customer_id", "customer_key")
         out = extended.join(current.select("customer_id", "first_load_day"), "customer_id", "left") \
             .withColumn("first_load_day", F.coalesce("first_load_day", F.lit(d)))
-        out.write.mode("overwrite").parquet(path + ".__staged")
-        replace_folder(spark, path + ".__staged", path)
+        out.write.mode("errorifexists").parquet(new_version_path(path))
         write_marker(spark, marker, str(d))
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
@@ -82,16 +82,15 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[s
 
     Because the winner depends only on ``order``, applying batches in any sequence, a
     late batch, or the same batch twice gives the same table.  The table is rewritten
-    through a staging folder.
+    as a new version; the previous one stays readable.
     """
     from shelfwise.operators.merge import latest_per_key
 
     merged = batch
     if path_exists(spark, path):
-        merged = spark.read.parquet(path).unionByName(batch)
+        merged = read_current(spark, path).unionByName(batch)
     current = latest_per_key(merged, keys, order, drop_null_keys=True)
-    current.write.mode("overwrite").parquet(path + ".__staged")
-    replace_folder(spark, path + ".__staged", path)
+    current.write.mode("errorifexists").parquet(new_version_path(path))
 
 
 def upsert_orders_by_run(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
@@ -103,7 +102,7 @@ def upsert_orders_by_run(spark: SparkSession, raw_root: str, warehouse: str) ->
     for d in _pending(spark, landing_days(records, "fetched_at"), marker, None):
         upsert_latest(spark, records.where(utc_date("fetched_at") == F.lit(d)), path, ["order_id"], ["fetched_at"])
         write_marker(spark, marker, str(d))
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 HISTORY_BUCKETS = 64
@@ -113,9 +112,10 @@ def merge_customer_extracts(spark: SparkSession, raw_root: str, warehouse: str,
     """Merge each landing day's customer extracts into type-2 history.
 
     Cleaned extract rows are kept, insert-only, in a table bucketed by a hash of the
-    customer id; each day's merge recomputes the versions of the buckets that day
-    touched (a late extract takes its place by extract_date) and overwrites only
-    those buckets of the history table.
+    customer id.  Each day's merge recomputes the versions of the buckets that day
+    touched (a late extract takes its place by extract_date) and appends them as a
+    new version of those buckets (``bucket=<b>/v=<n>``); readers take each bucket's
+    newest version, so nothing already written is removed.
     """
     from shelfwise.plans.history import customer_history
 
@@ -133,8 +133,13 @@ def merge_customer_extracts(spark: SparkSession, raw_root: str, warehouse: str,
         new_rows.write.mode("append").partitionBy("bucket").parquet(extracts)
         touched = day_rows.select("bucket").distinct()
         rows = spark.read.parquet(extracts).join(F.broadcast(touched), "bucket", "left_semi")
-        versions = customer_history(rows).select("*", bucket)
-        versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-            .parquet(history)
+        versions = customer_history(rows).select("*", bucket, F.lit(time.time_ns()).alias("v"))
+        versions.write.mode("append").partitionBy("bucket", "v").parquet(history)
         write_marker(spark, marker, str(d))
-    return spark.read.parquet(history).drop("bucket")
+    return current_buckets(spark.read.parquet(history))
+
+
+def current_buckets(history: DataFrame) -> DataFrame:
+    """Rows of each bucket's newest version (one row per bucket and version is tiny)."""
+    newest = history.groupBy("bucket").agg(F.max("v").alias("v"))
+    return history.join(F.broadcast(newest), ["bucket", "v"], "left_semi").drop("bucket", "v")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,30 +32,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Swap a fully written ``staged`` folder in for ``target`` (both made by this job)."""
-    fs, t = _fs(spark, target)
-    _, s = _fs(spark, staged)
-    if fs.exists(t):
-        fs.delete(t, True)
-    if not fs.rename(s, t):
-        raise RuntimeError(f"could not move {staged} to {target}")
+def _list(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+def new_version_path(path: str) -> str:
+    """A fresh version folder of a rebuilt table: ``<path>/v=<increasing number>``."""
+    return f"{path}/v={time.time_ns():020d}"
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version folder of a table (one holding _SUCCESS)."""
+    for name in sorted((n for n in _list(spark, path) if n.startswith("v=")), reverse=True):
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
+def read_current(spark: SparkSession, path: str):
+    """Read the current version of a rebuilt table.
+
+    Rebuilds write a new version folder and never remove the older ones, so a failed
+    rebuild leaves the previous version current and readable.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(version)
+
+
+def write_marker(spark: SparkSession, folder: str, value: str) -> None:
+    """Record a committed step as an empty file named ``value`` (existing markers stay)."""
+    fs, p = _fs(spark, f"{folder}/{value}")
     if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+        fs.create(p, False).close()
+
+
+def read_marker(spark: SparkSession, folder: str) -> str | None:
+    """The greatest committed step recorded in ``folder``, or None."""
+    names = [n for n in _list(spark, folder) if not n.startswith(".")]
+    return max(names) if names else None

@@ -12,7 +12,7 @@ from shelfwise.contracts import FEEDS
 from shelfwise.plans import build, medallion
 from shelfwise.plans.lake import Lake
 from shelfwise.sources import landing
-from shelfwise.sources.workspace import new_run_folder
+from shelfwise.sources.workspace import new_run_folder, read_current
 
 
 def _resolved(spark, fact, dims):
@@ -27,14 +27,14 @@ def test_incremental_refresh_equals_full_build(spark, sf001):
     warehouse = new_run_folder(spark, "test-incremental")
     build.refresh_sales(spark, sf001, warehouse, "2025-04-30", initial=True)
     before = {os.path.basename(p): sorted(os.listdir(p)) for p in glob.glob(
-        warehouse.replace("file:", "") + "/gold/fact_sales/transaction_year=*/transaction_month=*")}
+        warehouse.replace("file:", "") + "/gold/fact_sales/v=*/transaction_year=*/transaction_month=*")}
     refreshed = build.refresh_sales(spark, sf001, warehouse, "2025-04-30", initial=False)
-    dims_inc = {n: spark.read.parquet(f"{warehouse}/gold/{n}") for n in ("dim_customer", "dim_product", "dim_store")}
+    dims_inc = {n: read_current(spark, f"{warehouse}/gold/{n}") for n in ("dim_customer", "dim_product", "dim_store")}
     lake = Lake(spark, sf001)
     dims_full = {"dim_customer": lake.dim_customer, "dim_product": lake.dim_product, "dim_store": lake.dim_store}
     assert _resolved(spark, refreshed, dims_inc) == _resolved(spark, lake.fact_sales, dims_full)
     # Existing members keep their keys.
-    old_keys = spark.read.parquet(f"{warehouse}/gold/dim_customer")
+    old_keys = read_current(spark, f"{warehouse}/gold/dim_customer")
     assert old_keys.select("customer_key").distinct().count() == old_keys.count()
     assert before  # partitions existed before the refresh
 
