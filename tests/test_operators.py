@@ -27,6 +27,7 @@ def ts(s: str) -> dt.datetime:
 
 
 def test_parsing_rules(spark):
+    # Made-up field texts, including deliberately malformed ones.
     rows = [("20.0", "-2.7", "2025-01-01T10:00:00+02:00", "2025-02-30T10:00:00Z", " Yes "),
             ("two", "N/A", "2025-03-04 10:00:00", "31/12/2024", "maybe"),
             (" 4 ", "1e3", "not_a_date", "2025-03-04T23:30:00-05:00", "0")]
