@@ -107,3 +107,15 @@ def test_history_merged_day_by_day_equals_batch(spark, data_dir):
     got = daily.merge_customer_extracts(spark, root, warehouse)
     want = history.customer_scd2(spark, root)
     assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_event_messages_decode_to_the_payload(spark, sf001):
+    from shelfwise.contracts import EVENT_FEEDS
+    from shelfwise.plans import exchange
+
+    messages = exchange.event_message_roundtrip(spark, sf001)
+    for feed in EVENT_FEEDS:
+        f = FEEDS[feed]
+        back = landing.decode_events(messages.where(F.col("feed") == feed), f)
+        raw = spark.read.parquet(f"{sf001}/{feed}.parquet").select(*f.payload)
+        assert Counter(map(tuple, back.collect())) == Counter(map(tuple, raw.collect()))
