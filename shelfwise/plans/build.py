@@ -26,7 +26,7 @@ from shelfwise.plans.layers import silver, with_ingestion_date
 from shelfwise.sources.workspace import (current_version, new_run_folder, new_version_path, path_exists,
                                          read_current)
 
-DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_campaign")
+DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_campaign", "dim_date")
 FACTS = ("fact_sales", "fact_orders", "fact_inventory", "fact_clickstream", "fact_footfall")
 
 
@@ -71,7 +71,7 @@ def _in_parallel(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
 
 
 def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
-    """Build all nine feeds through bronze and silver, then dimensions, then facts.
+    """Build all nine feeds through bronze and silver, then the five dimensions, then the five facts.
 
     Layers run in dependency order; the tables inside a layer are independent and are
     written concurrently.  Returns one row per written table: layer, table_name, row_count.
@@ -101,6 +101,7 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
         "dim_product": lambda: gold.dim_product(silver_table("product_catalog")),
         "dim_store": lambda: gold.dim_store(silver_table("inventory_snapshot")),
         "dim_campaign": lambda: gold.dim_campaign(silver_table("campaigns")),
+        "dim_date": lambda: gold.dim_date(spark),
     }
     dim_counts = _in_parallel({name: (lambda n=name, b=build: _rebuild(spark, b(), f"{warehouse}/gold/{n}"))
                                for name, build in dim_builders.items()})

@@ -458,7 +458,9 @@ MEDALLION_FULL_RUN_SQL = " UNION ALL ".join(
     + [f"SELECT 'silver' AS layer, '{n}' AS table_name, count(*) AS row_count FROM ({SILVER_SQL[n]}) s" for n in FEEDS]
     + [f"SELECT 'gold' AS layer, '{name}' AS table_name, count(*) AS row_count FROM ({sql}) g" for name, sql in (
         ("dim_customer", DIM_CUSTOMER_SQL), ("dim_product", DIM_PRODUCT_SQL), ("dim_store", DIM_STORE_SQL),
-        ("dim_campaign", DIM_CAMPAIGN_SQL), ("fact_sales", FACT_SALES_SQL),
+        ("dim_campaign", DIM_CAMPAIGN_SQL),
+        ("dim_date", "SELECT * FROM generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)"),
+        ("fact_sales", FACT_SALES_SQL),
         ("fact_orders", f"SELECT * FROM ({SILVER_SQL['orders']}) o"),
         ("fact_inventory", f"SELECT * FROM ({SILVER_SQL['inventory_snapshot']}) i"),
         ("fact_clickstream", f"SELECT * FROM ({SILVER_SQL['clickstream']}) c"),
