@@ -211,3 +211,20 @@ def cumulative_totals(sales: DataFrame, days: DataFrame) -> DataFrame:
 
 def backfill_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
     return cumulative_channel_totals(Lake(spark, root).raw("sales_transactions"))
+
+
+def reorder_alerts(positions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Product-store pairs whose latest position needs reordering, with cover and last sale day."""
+    due = positions.where(F.col("needs_reorder"))
+    cover = days_of_cover(due, sales)
+    last_sale = sales.where(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull()) \
+        .groupBy("product_id", "store_id").agg(F.max(utc_date("transaction_date")).alias("last_sale_date"))
+    out = due.select("product_id", "store_id", "stock_on_hand", "reorder_level") \
+        .join(cover, ["product_id", "store_id"]).join(last_sale, ["product_id", "store_id"], "left")
+    return out.select("product_id", "store_id", "snapshot_date", "stock_on_hand", "reorder_level", "stock_available",
+                      "units_28d", "days_of_cover", "last_sale_date")
+
+
+def inventory_reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return reorder_alerts(latest_inventory(lake.cleaned_all("inventory_snapshot")), lake.silver("sales_transactions"))

@@ -505,3 +505,12 @@ LIVE_EVENT_COUNTS_SQL = (
         for n in ("order_events", "clickstream", "footfall"))
     + ") e WHERE t IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3, 4"
 )
+
+INVENTORY_REORDER_ALERTS_SQL = (
+    "SELECT p.product_id, p.store_id, p.snapshot_date, p.stock_on_hand, p.reorder_level, c.stock_available,"
+    " c.units_28d, c.days_of_cover, l.last_sale_date FROM (" + INVENTORY_LATEST_POSITION_SQL + ") p JOIN ("
+    + INVENTORY_DAYS_OF_COVER_SQL + ") c ON p.product_id = c.product_id AND p.store_id = c.store_id"
+    " LEFT JOIN (SELECT product_id, store_id, max(CAST(transaction_date AS DATE)) AS last_sale_date FROM ("
+    + SILVER_SQL["sales_transactions"] + ") s WHERE transaction_date IS NOT NULL AND store_id IS NOT NULL"
+    " GROUP BY 1, 2) l ON p.product_id = l.product_id AND p.store_id = l.store_id WHERE p.needs_reorder"
+)

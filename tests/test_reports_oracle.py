@@ -52,6 +52,7 @@ CASES = {
     "land_feed_files": (exchange.land_feed_files, reports_sql.LAND_FEED_FILES_SQL),
     "medallion_full_run": (build.medallion_full_run, reports_sql.MEDALLION_FULL_RUN_SQL),
     "order_pages_flatten": (exchange.order_pages_flatten, reports_sql.ORDER_PAGES_FLATTEN_SQL),
+    "inventory_reorder_alerts": (history.inventory_reorder_alerts, reports_sql.INVENTORY_REORDER_ALERTS_SQL),
     "feed_for_landing_day": (exchange.sales_for_landing_day, reports_sql.FEED_FOR_LANDING_DAY_SQL),
 }
 
