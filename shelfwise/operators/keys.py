@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.workspace import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 # Keyed tables up to this many rows are marked for broadcast in later joins.
@@ -39,12 +41,11 @@ def dense_keys(df: DataFrame, order_by: Sequence[str], name: str, start: int | s
     n = partitions or _partitions_for(df)
     # Range partitioning first samples its input in a job of its own; materialising the
     # input keeps that sample from recomputing everything upstream a second time.
-    members = df.checkpoint(eager=True)
-    ranged = (
+    members = checkpointed(df)
+    ranged = checkpointed(
         members.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("__mid"), _ROW_BITS)
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.workspace import checkpointed
+
 # Tables up to this many rows, counted at run time, are broadcast in joins.
 SMALL_TABLE_ROWS = 100_000
 
@@ -25,8 +27,7 @@ def exclusive_prefix_sum(df: DataFrame, order: Column, weight: str, name: str,
     """
     n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     # Materialise the input so the range sample does not recompute it.
-    ranged = df.checkpoint(eager=True).repartitionByRange(n, order) \
-        .withColumn("__p", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(checkpointed(df).repartitionByRange(n, order).withColumn("__p", F.spark_partition_id()))
     within = Window.partitionBy("__p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("__p").agg(F.sum(weight).alias("__t"))
     # One row per range partition: tiny and bounded, so it is broadcast.

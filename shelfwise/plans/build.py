@@ -23,7 +23,7 @@ from shelfwise.operators.merge import first_landed_rows, new_keys_only, with_sca
 from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.layers import silver, with_ingestion_date
-from shelfwise.sources.workspace import (current_version, new_run_folder, new_version_path, path_exists,
+from shelfwise.sources.workspace import (checkpointed, current_version, new_run_folder, new_version_path, path_exists,
                                          read_current)
 
 DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_campaign", "dim_date")
@@ -208,12 +208,12 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     """
     lake = Lake(spark, raw_root)
     sales_path = f"{warehouse}/bronze/sales_transactions"
-    before_load = None if initial else spark.read.parquet(sales_path).select("transaction_id").distinct() \
-        .checkpoint(eager=True)
+    before_load = None if initial else checkpointed(
+        spark.read.parquet(sales_path).select("transaction_id").distinct())
     for feed in _SALES_INPUTS:
         batch = lake.raw(feed) if cutoff is None else _landed_by(lake.raw(feed), "landed_at", cutoff, not initial)
         load_bronze(spark, batch, feed, f"{warehouse}/bronze/{feed}")
-    dims = {n: df.checkpoint(eager=True) for n, df in _dims(spark, warehouse, previous=not initial).items()}
+    dims = {n: checkpointed(df) for n, df in _dims(spark, warehouse, previous=not initial).items()}
     changed = None if initial else _changed_ids(spark, warehouse, dims)
     for name, df in dims.items():
         _rebuild(spark, df, f"{warehouse}/gold/{name}")
@@ -257,8 +257,8 @@ def _changed_ids(spark: SparkSession, warehouse: str, dims: dict[str, DataFrame]
         F.col("__seen").isNull() | ~F.col("price").eqNullSafe(F.col("__p")) | ~F.col("cost").eqNullSafe(F.col("__c"))
     ).select("product_id")
     # Materialised now, while the stored versions are the current ones.
-    return {"customer_id": new_customers.checkpoint(eager=True), "store_id": new_stores.checkpoint(eager=True),
-            "product_id": products.checkpoint(eager=True)}
+    return {"customer_id": checkpointed(new_customers), "store_id": checkpointed(new_stores),
+            "product_id": checkpointed(products)}
 
 
 def fact_sales_incremental_refresh(spark: SparkSession, root: str, cutoff: str = "2025-04-30") -> DataFrame:

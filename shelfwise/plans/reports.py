@@ -18,6 +18,7 @@ from shelfwise.operators.merge import first_copy_per_event, with_scalars
 from shelfwise.operators.ranking import competition_rank, top_k_with_ties
 from shelfwise.plans.gold import net_revenue
 from shelfwise.plans.lake import Lake
+from shelfwise.sources.workspace import checkpointed
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -375,8 +376,8 @@ def rfm_scores(sales: DataFrame, reference_day: str = "2025-07-01") -> DataFrame
             F.count_distinct("order_id").alias("frequency"),
             F.coalesce(sum_cents("total_price"), F.lit(0.0)).alias("monetary"))
     # One row per customer, read by the three ranks and the final join: materialised once.
-    per = per.withColumn("recency_days", F.datediff(F.lit(reference_day).cast("date"), "__last").cast("int")) \
-        .checkpoint(eager=True)
+    per = checkpointed(
+        per.withColumn("recency_days", F.datediff(F.lit(reference_day).cast("date"), "__last").cast("int")))
     # Scores need global ranks over all customers; competition_rank ranks a histogram
     # of distinct values with range partitions, so no single task sorts every customer.
     total = per.agg(F.count(F.lit(1)).alias("__N"))

@@ -75,3 +75,15 @@ def read_marker(spark: SparkSession, folder: str) -> str | None:
     """The greatest committed step recorded in ``folder``, or None."""
     names = [n for n in _list(spark, folder) if not n.startswith(".")]
     return max(names) if names else None
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The folder is the one the session names; if the context was started before it was
+    named, the context is pointed at it first.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
