@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from shelfwise.functions.parsing import utc_date
 from shelfwise.operators.merge import first_landed_rows, new_keys_only, with_scalars
 from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
-from shelfwise.plans.layers import silver, with_ingestion_date
+from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_date
 from shelfwise.sources.workspace import (checkpointed, current_version, new_run_folder, new_version_path, path_exists,
                                          read_current)
 
@@ -70,12 +71,15 @@ def _in_parallel(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
+def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datetime | None = None) -> DataFrame:
     """Build all nine feeds through bronze and silver, then the five dimensions, then the five facts.
 
     Layers run in dependency order; the tables inside a layer are independent and are
-    written concurrently.  Returns one row per written table: layer, table_name, row_count.
+    written concurrently.  ``now`` is the run's clock: rebuilt silver and gold tables
+    carry it as ``_updated_at`` (bronze dates rows by their arrival).  Returns one row
+    per written table: layer, table_name, row_count.
     """
+    now = now or datetime.now(timezone.utc)
     lake = Lake(spark, raw_root)
 
     def bronze_task(feed):
@@ -86,7 +90,8 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
 
     def silver_task(feed):
         def run():
-            rows = silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed).hint("rebalance", "_ingestion_date")
+            rows = add_audit_columns(silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed), now) \
+                .hint("rebalance", "_ingestion_date")
             return _rebuild(spark, rows, f"{warehouse}/silver/{feed}", ("_ingestion_date",))
         return run
 
@@ -103,7 +108,11 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
         "dim_campaign": lambda: gold.dim_campaign(silver_table("campaigns")),
         "dim_date": lambda: gold.dim_date(spark),
     }
-    dim_counts = _in_parallel({name: (lambda n=name, b=build: _rebuild(spark, b(), f"{warehouse}/gold/{n}"))
+    def stamped(name, df):
+        # The calendar spine carries no audit column.
+        return df if name == "dim_date" else add_audit_columns(df, now)
+
+    dim_counts = _in_parallel({name: (lambda n=name, b=build: _rebuild(spark, stamped(n, b()), f"{warehouse}/gold/{n}"))
                                for name, build in dim_builders.items()})
 
     def dim(name: str) -> DataFrame:
@@ -123,7 +132,8 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str) -> DataFra
         parts = gold.FACT_PARTITIONS[name]
         # Rebalance by the partition columns: few files per year-month, and adaptive
         # execution splits a large month over several tasks.
-        return lambda: _rebuild(spark, build().hint("rebalance", *parts), f"{warehouse}/gold/{name}", parts)
+        return lambda: _rebuild(spark, add_audit_columns(build(), now).hint("rebalance", *parts),
+                                f"{warehouse}/gold/{name}", parts)
 
     fact_counts = _in_parallel({name: fact_task(name, build) for name, build in fact_builders.items()})
     counts = ([("bronze", n, c) for n, c in bronze_counts.items()] + [("silver", n, c) for n, c in silver_counts.items()]

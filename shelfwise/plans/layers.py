@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,8 @@ def clean_all_rows(raw: DataFrame, feed: str | Feed) -> DataFrame:
     """
     f = _feed(feed)
     return silver(with_ingestion_date(raw.select(*f.raw_columns), f), f)
+
+
+def add_audit_columns(df: DataFrame, now: datetime, column: str = "_updated_at") -> DataFrame:
+    """Stamp the time a layer was written, from a clock passed in (so reruns can be reproduced)."""
+    return df.withColumn(column, F.lit(now).cast("timestamp"))
