@@ -1,0 +1 @@
+"""Reusable DataFrame operators: merges, keys, ranks, history."""

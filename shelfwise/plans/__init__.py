@@ -1,0 +1 @@
+"""Jobs: layers, reports, history, quality, builds and daily loads over raw feed tables."""

@@ -27,8 +27,6 @@ from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_dat
 from shelfwise.sources.workspace import (checkpointed, current_version, new_run_folder, new_version_path, path_exists,
                                          read_current)
 
-DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_campaign", "dim_date")
-FACTS = ("fact_sales", "fact_orders", "fact_inventory", "fact_clickstream", "fact_footfall")
 
 
 def _write_counted(df: DataFrame, writer_fn) -> int:

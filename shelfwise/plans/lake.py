@@ -13,7 +13,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.contracts import FEEDS
 from shelfwise.plans import gold
 from shelfwise.plans.layers import bronze, clean_all_rows, silver
 from shelfwise.sources.raw import read_feed, read_table
@@ -100,5 +99,3 @@ class Lake:
     def fact_footfall(self) -> DataFrame:
         return gold.fact_footfall(self.silver("footfall"), self.dim_store)
 
-
-FEED_NAMES = tuple(FEEDS)

@@ -23,10 +23,6 @@ def _first_copy(feed: str) -> str:
             f"ORDER BY landed_at ASC NULLS FIRST, {order}) = 1)")
 
 
-def _d(ts: str) -> str:
-    return f"CAST({ts} AS DATE)"
-
-
 def _cents(x: str) -> str:
     return f"CAST(sum(CAST({x} AS DECIMAL(18,2))) AS DOUBLE)"
 
