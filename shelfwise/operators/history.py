@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.merge import spread_null_key
+
 
 def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], valid_col: str = "extract_date",
                   order: Sequence[str] = ("extract_date", "landed_at")) -> DataFrame:
@@ -49,8 +51,9 @@ def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, day_col: str,
     fact row meets few candidates.  Ranges never overlap, so no fact row repeats.
     """
     v = versions.select(F.col(key).alias("__vkey"), "valid_from", "valid_to", *take)
+    keyed = facts.withColumn("__probe", spread_null_key(facts, key))
     cond = (
-        (facts[key] == v["__vkey"]) & (v["valid_from"] <= facts[day_col])
-        & (v["valid_to"].isNull() | (facts[day_col] < v["valid_to"]))
+        (keyed["__probe"] == v["__vkey"]) & (v["valid_from"] <= keyed[day_col])
+        & (v["valid_to"].isNull() | (keyed[day_col] < v["valid_to"]))
     )
-    return facts.join(v, cond, "left").drop("__vkey", "valid_from", "valid_to")
+    return keyed.join(v, cond, "left").drop("__probe", "__vkey", "valid_from", "valid_to")

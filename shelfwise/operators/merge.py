@@ -98,3 +98,14 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The aggregate has exactly one row, so broadcasting it is bounded.
     """
     return df.join(F.broadcast(one_row), how="left_outer", on=F.lit(True))
+
+
+def spread_null_key(df: DataFrame, key: str) -> Column:
+    """A join probe for ``key`` under which null keys spread instead of piling up.
+
+    Null keys never match in an equi-join, yet a shuffle join sends them all to one
+    partition.  Each null becomes a distinct value no real key has: a NUL character
+    followed by a hash of the row.  Non-null keys are unchanged.
+    """
+    marker = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    return F.when(F.col(key).isNull(), marker).otherwise(F.col(key))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.money import exact, round_money
 from shelfwise.functions.parsing import date_key, utc_date
 from shelfwise.operators.keys import dense_keys
-from shelfwise.operators.merge import latest_per_key
+from shelfwise.operators.merge import latest_per_key, spread_null_key
 
 DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "first_name", "last_name", "full_name", "email",
                         "phone_number", "gender", "birth_date", "country", "loyalty_tier", "registration_date")
@@ -104,17 +104,13 @@ def _lookup(fact: DataFrame, dim: DataFrame, natural: str, key: str, fact_col: s
             extra: tuple[str, ...] = ()) -> DataFrame:
     """Left join a dimension's key (and ``extra`` columns) on the exact natural id.
 
-    Null ids can never match.  In a shuffle join they would all hash to one partition
-    (a sizeable share of sales lines has no customer or store), so each null id is
-    replaced in the join key by a distinct value no member has: a marker character
-    followed by a hash of the row.
+    Null ids can never match; a sizeable share of sales lines has no customer or store,
+    so the join probes with :func:`~shelfwise.operators.merge.spread_null_key` to keep
+    them from piling into one shuffle partition.
     """
     fact_col = fact_col or natural
     right = dim.select(F.col(natural).alias(f"__{key}_id"), key, *extra)
-    spread = F.when(F.col(fact_col).isNull(),
-                    F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in fact.columns]).cast("string"))) \
-        .otherwise(F.col(fact_col))
-    keyed = fact.withColumn(f"__{key}_probe", spread)
+    keyed = fact.withColumn(f"__{key}_probe", spread_null_key(fact, fact_col))
     joined = keyed.join(right, keyed[f"__{key}_probe"] == right[f"__{key}_id"], "left")
     return joined.drop(f"__{key}_id", f"__{key}_probe")
 

@@ -110,8 +110,9 @@ def attribute_campaigns(orders: DataFrame, campaigns: DataFrame, carry: tuple[st
                  F.struct(-F.unix_date("start_date"), F.col("campaign_id"))).alias("__c"),
     ).select("__day", F.col("__c.campaign_id").alias("campaign_id"),
              F.col("__c.start_date").alias("campaign_start"))
-    return dated.join(pick, "__day", "left").select("order_id", "order_date", "campaign_id", "campaign_start",
-                                                     *carry)
+    # One row per order day: bounded by the calendar, so it is broadcast.
+    return dated.join(F.broadcast(pick), "__day", "left").select("order_id", "order_date", "campaign_id",
+                                                                  "campaign_start", *carry)
 
 
 def order_campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
