@@ -23,6 +23,7 @@ from shelfwise.functions.parsing import utc_date
 from shelfwise.operators.merge import first_landed_rows, new_keys_only, with_scalars
 from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
+from shelfwise.plans.quality import all_field_reports, all_rejections
 from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_date
 from shelfwise.sources.workspace import (checkpointed, current_version, new_run_folder, new_version_path, path_exists,
                                          read_current)
@@ -73,7 +74,8 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
     """Build all nine feeds through bronze and silver, then the five dimensions, then the five facts.
 
     Layers run in dependency order; the tables inside a layer are independent and are
-    written concurrently.  ``now`` is the run's clock: rebuilt silver and gold tables
+    written concurrently; the contract field report and the quarantine of rejected raw
+    rows are published under ``quality/`` with the silver layer.  ``now`` is the run's clock: rebuilt silver and gold tables
     carry it as ``_updated_at`` (bronze dates rows by their arrival).  Returns one row
     per written table: layer, table_name, row_count.
     """
@@ -93,8 +95,17 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
             return _rebuild(spark, rows, f"{warehouse}/silver/{feed}", ("_ingestion_date",))
         return run
 
+    def quality_task(name, build):
+        # Published per run next to the layers; validation never stops the load.
+        return lambda: _rebuild(spark, build(lake), f"{warehouse}/quality/{name}")
+
     bronze_counts = _in_parallel({feed: bronze_task(feed) for feed in FEEDS})
-    silver_counts = _in_parallel({feed: silver_task(feed) for feed in FEEDS})
+    silver_tasks = {feed: silver_task(feed) for feed in FEEDS}
+    quality_tasks = {"contract_field_report": quality_task("contract_field_report", all_field_reports),
+                     "rejected_rows": quality_task("rejected_rows", all_rejections)}
+    silver_counts = _in_parallel({**silver_tasks, **quality_tasks})
+    for name in quality_tasks:
+        silver_counts.pop(name)
 
     def silver_table(feed: str) -> DataFrame:
         return read_current(spark, f"{warehouse}/silver/{feed}")

@@ -38,11 +38,14 @@ def field_report(raw: DataFrame, feed: Feed) -> DataFrame:
         F.col("__r.failed_cast").cast("bigint").alias("failed_cast"))
 
 
-def contract_field_report(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+def all_field_reports(lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, [field_report(lake.raw(n), f) for n, f in FEEDS.items()])
 
 
+def contract_field_report(spark: SparkSession, root: str) -> DataFrame:
+    return all_field_reports(Lake(spark, root))
+
+
 def _record_key(f: Feed) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in f.key])
 
@@ -60,11 +63,14 @@ def rejections(raw: DataFrame, feed: Feed) -> DataFrame:
     return listed.where(F.size("reasons") > 0)
 
 
-def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+def all_rejections(lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, [rejections(lake.raw(n), f) for n, f in FEEDS.items()])
 
 
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    return all_rejections(Lake(spark, root))
+
+
 _NOT_PAYLOAD = ("landed_at", "source_file", "run_id", "fetched_at", "page")
 
 
