@@ -44,12 +44,12 @@ def binary(flat: np.ndarray, at: np.ndarray) -> pa.Array:
 class Pieces:
     """Ids of pieces, through a cache of limited size: the ids of known piece k are ``flat[at[k]:at[k + 1]]``."""
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], kind: type = np.uint32):
+        self.encode, self.kind = encode, kind
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.flat, self.at = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known, self.flat, self.at = {}, np.zeros(0, self.kind), np.zeros(1, np.int64)
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where those of each piece begin."""
