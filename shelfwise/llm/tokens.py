@@ -19,7 +19,7 @@ from shelfwise.llm import scanning
 from shelfwise.llm.words import SPACE, blocks, utf8
 
 #: Pieces a worker remembers before it starts afresh, and the longest piece worth remembering.
-CACHED_PIECES, CACHED_BYTES = 1_000_000, 64
+CACHED_PIECES, CACHED_BYTES = 400_000, 64
 NONE = np.iinfo(np.int64).max
 
 
