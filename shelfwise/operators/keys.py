@@ -17,12 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.sources.workspace import checkpointed
+from shelfwise.sources.workspace import as_table, checkpointed
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
-# Keyed tables up to this many rows are marked for broadcast in later joins.
-BROADCAST_MAX_ROWS = 100_000
 
 
 def _partitions_for(df: DataFrame) -> int:
@@ -60,6 +58,5 @@ def dense_keys(df: DataFrame, order_by: Sequence[str], name: str, start: int | s
     key = (base + F.col("__offset") + F.col("__mid").bitwiseAND(F.lit(_ROW_MASK))).cast("int")
     out_cols = [c for c in df.columns if c != name]
     out = keyed.select(key.alias(name), *out_cols)
-    # Materialised members carry no size statistics, so the optimizer cannot choose a
-    # broadcast by itself; their row count is checked here instead.
-    return F.broadcast(out) if members.count() <= BROADCAST_MAX_ROWS else out
+    # As a table, the members have a size by which the optimizer chooses later joins.
+    return as_table(out, "keys")

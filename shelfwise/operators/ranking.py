@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.sources.workspace import checkpointed
-
-# Tables up to this many rows, counted at run time, are broadcast in joins.
-SMALL_TABLE_ROWS = 100_000
-
+from shelfwise.sources.workspace import as_table, checkpointed
 
 def exclusive_prefix_sum(df: DataFrame, order: Column, weight: str, name: str,
                          partitions: int | None = None) -> DataFrame:
@@ -51,10 +47,8 @@ def competition_rank(df: DataFrame, col: str, descending: bool, name: str) -> Da
     order = F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
     ranked = exclusive_prefix_sum(hist, order, "__c", "__before").select(
         col, (F.col("__before") + 1).alias(name))
-    # One row per distinct value, read from materialised data: broadcast it when its size
-    # is checked to be small, so a very common value is not shuffled into one task.
-    if ranked.count() <= SMALL_TABLE_ROWS:
-        ranked = F.broadcast(ranked)
+    # One row per distinct value.  As a table, it has a size by which the optimizer chooses the join.
+    ranked = as_table(ranked, "ranks")
     return df.join(ranked, df[col].eqNullSafe(ranked[col]), "left").drop(ranked[col])
 
 

@@ -25,7 +25,7 @@ from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.quality import all_field_reports, all_rejections
 from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_date
-from shelfwise.sources.workspace import (checkpointed, current_version, new_run_folder, new_version_path, path_exists,
+from shelfwise.sources.workspace import (checkpointed, current_version, has_rows, new_run_folder, new_version_path, path_exists,
                                          read_current)
 
 
@@ -47,7 +47,7 @@ def load_bronze(spark: SparkSession, batch: DataFrame, feed: str, path: str,
     """
     f = FEEDS[feed]
     kept = first_landed_rows(batch.select(*f.raw_columns), f.key, f.file, f.arrival)
-    if path_exists(spark, path):
+    if has_rows(spark, path):
         kept = new_keys_only(kept, spark.read.parquet(path), f.key)
     rows = with_ingestion_date(kept, f).select(*f.bronze_columns)
     raw_count = batch.count() if count_raw else None

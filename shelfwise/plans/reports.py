@@ -89,23 +89,17 @@ def attribute_campaigns(orders: DataFrame, campaigns: DataFrame, carry: tuple[st
     """Give each order the covering campaign that started last (ties: smallest id).
 
     A range join of every order to every campaign would grow with orders x campaigns.
-    Instead each campaign is expanded to the days it covers, matched to the distinct
-    order dates (bounded by the calendar) by an equi-join, one campaign is picked per
-    date, and the pick is joined back to the orders on the date.  ``carry`` names extra order
+    Instead the distinct order dates (bounded by the calendar) are matched to campaigns by
+    range, one campaign is picked per date, and the pick is joined back to the orders on
+    the date.  A campaign without a start date covers nothing.  ``carry`` names extra order
     columns to keep.
     """
     dated = orders.select("order_id", "order_date", *carry).withColumn("__day", utc_date("order_date"))
     days = dated.select("__day").where(F.col("__day").isNotNull()).distinct()
-    bounds = days.agg(F.min("__day").alias("__lo"), F.max("__day").alias("__hi"))
-    # Each campaign becomes one row per day it covers inside the span of order dates
-    # (an open end runs to the last order date), so matching is an equi-join on the day.
-    camp = with_scalars(campaigns.select("campaign_id", "start_date", "end_date"), bounds)
-    first = F.greatest(F.col("start_date"), F.col("__lo"))
-    last = F.least(F.coalesce(F.col("end_date"), F.col("__hi")), F.col("__hi"))
-    covered = camp.where(first <= last).select(
-        "campaign_id", "start_date", F.explode(F.sequence(first, last)).alias("__day"))
+    started = campaigns.select("campaign_id", "start_date", "end_date").where(F.col("start_date").isNotNull())
+    covered = days.join(started, (F.col("start_date") <= F.col("__day")) & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("__day"))))
     # Latest start first, then the smallest id: the least (-start, id).
-    pick = covered.join(days, "__day", "left_semi").groupBy("__day").agg(
+    pick = covered.groupBy("__day").agg(
         F.min_by(F.struct("campaign_id", "start_date"),
                  F.struct(-F.unix_date("start_date"), F.col("campaign_id"))).alias("__c"),
     ).select("__day", F.col("__c.campaign_id").alias("campaign_id"),

@@ -39,6 +39,18 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a table has a data file.  A partitioned table that never had a row is a folder without any."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def new_version_path(path: str) -> str:
     """A fresh version folder of a rebuilt table: ``<path>/v=<increasing number>``."""
     return f"{path}/v={time.time_ns():020d}"
@@ -87,3 +99,10 @@ def checkpointed(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def as_table(df, job: str):
+    """Write ``df`` to a fresh folder and go on from the files, whose size the optimizer knows."""
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
