@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.money import sum_cents
+from shelfwise.plans.gold import needs_reorder, stock_available
 from shelfwise.plans.lake import Lake
 
 
@@ -152,4 +153,6 @@ def inventory_totals(facts: DataFrame) -> DataFrame:
 
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
-    return inventory_totals(Lake(spark, root).fact_inventory)
+    """Totals need no dimension, so they come straight from the cleaned snapshots."""
+    return inventory_totals(Lake(spark, root).silver("inventory_snapshot").select(
+        "stock_on_hand", stock_available().alias("stock_available"), needs_reorder().alias("needs_reorder")))
