@@ -25,7 +25,7 @@ from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.quality import all_field_reports, all_rejections
 from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_date
-from shelfwise.sources.workspace import (checkpointed, current_version, has_rows, new_run_folder, new_version_path, path_exists,
+from shelfwise.sources.workspace import (checkpointed, current_version, has_rows, new_run_folder, new_version_path,
                                          read_current)
 
 
