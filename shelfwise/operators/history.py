@@ -44,14 +44,15 @@ def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], valid_col:
 
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, day_col: str,
-                 take: Sequence[str]) -> DataFrame:
+                 take: Sequence[str], row_id: str) -> DataFrame:
     """Attach the version valid on each fact's day: ``valid_from <= day < valid_to``.
 
     An equi-join on the key with a range condition; a key has few versions, so each
     fact row meets few candidates.  Ranges never overlap, so no fact row repeats.
+    ``row_id`` is the facts' own id, which spreads rows without a key.
     """
     v = versions.select(F.col(key).alias("__vkey"), "valid_from", "valid_to", *take)
-    keyed = facts.withColumn("__probe", spread_null_key(facts, key))
+    keyed = facts.withColumn("__probe", spread_null_key(key, row_id))
     cond = (
         (keyed["__probe"] == v["__vkey"]) & (v["valid_from"] <= keyed[day_col])
         & (v["valid_to"].isNull() | (keyed[day_col] < v["valid_to"]))

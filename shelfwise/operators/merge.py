@@ -48,8 +48,8 @@ def first_landed_rows(df: DataFrame, keys: Sequence[str], file_col: str, arrival
 
 
 def new_keys_only(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not yet present in ``target_keys`` (null-safe)."""
-    return join_null_safe(batch, target_keys.select(*keys).distinct(), keys, "left_anti")
+    """Rows of ``batch`` whose key is not yet present in ``target_keys`` (null-safe; repeats there do no harm)."""
+    return join_null_safe(batch, target_keys.select(*keys), keys, "left_anti")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -100,12 +100,12 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.join(F.broadcast(one_row), how="left_outer", on=F.lit(True))
 
 
-def spread_null_key(df: DataFrame, key: str) -> Column:
+def spread_null_key(key: str, row_id: str) -> Column:
     """A join probe for ``key`` under which null keys spread instead of piling up.
 
     Null keys never match in an equi-join, yet a shuffle join sends them all to one
-    partition.  Each null becomes a distinct value no real key has: a NUL character
-    followed by a hash of the row.  Non-null keys are unchanged.
+    partition.  Each null becomes a value no real key has: a NUL character followed by
+    a hash of the row's own id.  Non-null keys are unchanged.
     """
-    marker = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    marker = F.concat(F.lit("\u0000"), F.xxhash64(row_id).cast("string"))
     return F.when(F.col(key).isNull(), marker).otherwise(F.col(key))

@@ -10,7 +10,7 @@ Row counts are collected with ``observe`` while writing, without a second scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
@@ -26,8 +26,7 @@ from shelfwise.plans.lake import Lake
 from shelfwise.plans.quality import all_field_reports, all_rejections
 from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_date
 from shelfwise.sources.workspace import (checkpointed, current_version, has_rows, new_run_folder, new_version_path,
-                                         read_current)
-
+                                         read_current, read_stored)
 
 
 def _write_counted(df: DataFrame, writer_fn) -> int:
@@ -63,6 +62,28 @@ def _rebuild(spark: SparkSession, df: DataFrame, path: str, partition_by=()) ->
     return _write_counted(df, lambda d: d.write.mode("errorifexists").partitionBy(*partition_by).parquet(version))
 
 
+def _record_counts(spark: SparkSession, warehouse: str, layer: str, name: str, raw: int | None, written: int) -> None:
+    """Add a line to the warehouse's load log; tables written side by side have folders of their own there."""
+    line = spark.range(1).select(F.lit(raw).cast("bigint").alias("raw_rows"), F.lit(written).cast("bigint").alias("written_rows"))
+    line.write.mode("append").parquet(f"{warehouse}/row_counts/layer={layer}/table_name={name}")
+
+
+def publish_bronze(lake: Lake, feed: str, warehouse: str) -> DataFrame:
+    """Load a feed's raw rows into its bronze table, log raw and written rows, and return the table."""
+    path = f"{warehouse}/bronze/{feed}"
+    raw, written = load_bronze(lake.spark, lake.raw(feed), feed, path, count_raw=True)
+    _record_counts(lake.spark, warehouse, "bronze", feed, raw, written)
+    return read_stored(lake.spark, path, lake.bronze(feed).schema)
+
+
+def publish(df: DataFrame, warehouse: str, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a silver or gold table in full, log its rows, and return the table."""
+    spark, path = df.sparkSession, f"{warehouse}/{layer}/{name}"
+    written = _rebuild(spark, df.hint("rebalance", *partition_by) if partition_by else df, path, partition_by)
+    _record_counts(spark, warehouse, layer, name, None, written)
+    return read_current(spark, path, df.schema)
+
+
 def _in_parallel(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
     """Run independent table writes side by side; each is its own Spark job."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
@@ -81,18 +102,20 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
     """
     now = now or datetime.now(timezone.utc)
     lake = Lake(spark, raw_root)
+    bronze_tables: dict[str, DataFrame] = {}
+    silver_tables: dict[str, DataFrame] = {}
 
     def bronze_task(feed):
         def run():
-            load_bronze(spark, lake.raw(feed), feed, f"{warehouse}/bronze/{feed}")
-            return spark.read.parquet(f"{warehouse}/bronze/{feed}").count()
+            bronze_tables[feed] = publish_bronze(lake, feed, warehouse)
+            return bronze_tables[feed].count()
         return run
 
     def silver_task(feed):
         def run():
-            rows = add_audit_columns(silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed), now) \
-                .hint("rebalance", "_ingestion_date")
-            return _rebuild(spark, rows, f"{warehouse}/silver/{feed}", ("_ingestion_date",))
+            rows = add_audit_columns(silver(bronze_tables[feed], feed), now)
+            silver_tables[feed] = publish(rows, warehouse, "silver", feed, ("_ingestion_date",))
+            return silver_tables[feed].count()
         return run
 
     def quality_task(name, build):
@@ -100,21 +123,18 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
         return lambda: _rebuild(spark, build(lake), f"{warehouse}/quality/{name}")
 
     bronze_counts = _in_parallel({feed: bronze_task(feed) for feed in FEEDS})
-    silver_tasks = {feed: silver_task(feed) for feed in FEEDS}
+    silver_jobs = {feed: silver_task(feed) for feed in FEEDS}
     quality_tasks = {"contract_field_report": quality_task("contract_field_report", all_field_reports),
                      "rejected_rows": quality_task("rejected_rows", all_rejections)}
-    silver_counts = _in_parallel({**silver_tasks, **quality_tasks})
+    silver_counts = _in_parallel({**silver_jobs, **quality_tasks})
     for name in quality_tasks:
         silver_counts.pop(name)
 
-    def silver_table(feed: str) -> DataFrame:
-        return read_current(spark, f"{warehouse}/silver/{feed}")
-
     dim_builders = {
-        "dim_customer": lambda: gold.dim_customer(silver_table("customer_master")),
-        "dim_product": lambda: gold.dim_product(silver_table("product_catalog")),
-        "dim_store": lambda: gold.dim_store(silver_table("inventory_snapshot")),
-        "dim_campaign": lambda: gold.dim_campaign(silver_table("campaigns")),
+        "dim_customer": lambda: gold.dim_customer(silver_tables["customer_master"]),
+        "dim_product": lambda: gold.dim_product(silver_tables["product_catalog"]),
+        "dim_store": lambda: gold.dim_store(silver_tables["inventory_snapshot"]),
+        "dim_campaign": lambda: gold.dim_campaign(silver_tables["campaigns"]),
         "dim_date": lambda: gold.dim_date(spark),
     }
     def stamped(name, df):
@@ -128,13 +148,13 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
         return read_current(spark, f"{warehouse}/gold/{name}")
 
     fact_builders = {
-        "fact_sales": lambda: gold.fact_sales(silver_table("sales_transactions"), dim("dim_customer"),
+        "fact_sales": lambda: gold.fact_sales(silver_tables["sales_transactions"], dim("dim_customer"),
                                               dim("dim_product"), dim("dim_store")),
-        "fact_orders": lambda: gold.fact_orders(silver_table("orders"), dim("dim_customer")),
-        "fact_inventory": lambda: gold.fact_inventory(silver_table("inventory_snapshot"), dim("dim_product"),
+        "fact_orders": lambda: gold.fact_orders(silver_tables["orders"], dim("dim_customer")),
+        "fact_inventory": lambda: gold.fact_inventory(silver_tables["inventory_snapshot"], dim("dim_product"),
                                                       dim("dim_store")),
-        "fact_clickstream": lambda: gold.fact_clickstream(silver_table("clickstream"), dim("dim_product")),
-        "fact_footfall": lambda: gold.fact_footfall(silver_table("footfall"), dim("dim_store")),
+        "fact_clickstream": lambda: gold.fact_clickstream(silver_tables["clickstream"], dim("dim_product")),
+        "fact_footfall": lambda: gold.fact_footfall(silver_tables["footfall"], dim("dim_store")),
     }
 
     def fact_task(name, build):

@@ -100,19 +100,18 @@ def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-12
     )
 
 
-def _lookup(fact: DataFrame, dim: DataFrame, natural: str, key: str, fact_col: str | None = None,
-            extra: tuple[str, ...] = ()) -> DataFrame:
-    """Left join a dimension's key (and ``extra`` columns) on the exact natural id.
+def _lookup(fact: DataFrame, dim: DataFrame, natural: str, *take: str, row_id: str | None = None) -> DataFrame:
+    """Left join the columns ``take`` of a dimension on the exact natural id.
 
-    Null ids can never match; a sizeable share of sales lines has no customer or store,
-    so the join probes with :func:`~shelfwise.operators.merge.spread_null_key` to keep
-    them from piling into one shuffle partition.
+    Null ids can never match.  Where many rows have none (sales lines without a customer
+    or store), ``row_id`` names the fact's own id, by which
+    :func:`~shelfwise.operators.merge.spread_null_key` keeps them from piling into one
+    shuffle partition; leave it out where the id is a required field.
     """
-    fact_col = fact_col or natural
-    right = dim.select(F.col(natural).alias(f"__{key}_id"), key, *extra)
-    keyed = fact.withColumn(f"__{key}_probe", spread_null_key(fact, fact_col))
-    joined = keyed.join(right, keyed[f"__{key}_probe"] == right[f"__{key}_id"], "left")
-    return joined.drop(f"__{key}_id", f"__{key}_probe")
+    right = dim.select(F.col(natural).alias("__id"), *take)
+    probe = spread_null_key(natural, row_id) if row_id else F.col(natural)
+    keyed = fact.withColumn("__probe", probe)
+    return keyed.join(right, keyed["__probe"] == right["__id"], "left").drop("__id", "__probe")
 
 
 def _date_parts(d, prefix: str):
@@ -120,19 +119,22 @@ def _date_parts(d, prefix: str):
             F.month(d).alias(f"{prefix}_month")]
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    joined = _lookup(sales, customers, "customer_id", "customer_key")
-    joined = _lookup(joined, products.select("product_id", "product_key", F.col("price").alias("__price"),
-                                             F.col("cost").alias("__cost")),
-                     "product_id", "product_key", extra=("__price", "__cost"))
-    joined = _lookup(joined, stores, "store_id", "store_key")
-    d = utc_date("transaction_date")
+def costed_sales(sales: DataFrame, products: DataFrame, *take: str) -> DataFrame:
+    """Sales lines with ``gross_profit`` and the columns ``take`` of their product.
+
+    ``products`` has one row per product_id.  Lines of unknown products stay, with nulls.
+    """
+    costs = products.select("product_id", *take, F.col("price").alias("__price"), F.col("cost").alias("__cost"))
     profit = round_money(F.col("quantity").cast("decimal(10,0)") * (exact("__price") - exact("__cost")))
-    out = joined.select(
-        "transaction_id", "order_id", "customer_key", "product_key", "store_key", "quantity", "unit_price",
-        "total_price", profit.alias("gross_profit"), "channel", *_date_parts(d, "transaction"),
-    )
-    return out.select(*FACT_SALES_COLUMNS)
+    return _lookup(sales, costs, "product_id", *take, "__price", "__cost") \
+        .withColumn("gross_profit", profit).drop("__price", "__cost")
+
+
+def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    joined = _lookup(sales, customers, "customer_id", "customer_key", row_id="transaction_id")
+    joined = costed_sales(joined, products, "product_key")
+    joined = _lookup(joined, stores, "store_id", "store_key", row_id="transaction_id")
+    return joined.select("*", *_date_parts(utc_date("transaction_date"), "transaction")).select(*FACT_SALES_COLUMNS)
 
 
 def net_revenue():
@@ -174,7 +176,7 @@ def fact_inventory(inventory: DataFrame, products: DataFrame, stores: DataFrame)
 
 
 def fact_clickstream(clicks: DataFrame, products: DataFrame) -> DataFrame:
-    joined = _lookup(clicks, products, "product_id", "product_key")
+    joined = _lookup(clicks, products, "product_id", "product_key", row_id="event_id")
     d = utc_date("occurred_at")
     out = joined.select("event_id", "session_id", "product_key", "event_type", "page_url", "device_type",
                         "geo_location", *_date_parts(d, "event"))

@@ -35,7 +35,7 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 def sales_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
     facts = sales.select("transaction_id", "customer_id", "transaction_date",
                          utc_date("transaction_date").alias("__day"))
-    joined = lookup_as_of(facts, versions, "customer_id", "__day", ("version", "loyalty_tier", "country"))
+    joined = lookup_as_of(facts, versions, "customer_id", "__day", ("version", "loyalty_tier", "country"), "transaction_id")
     return joined.select("transaction_id", "customer_id", "transaction_date", "version", "loyalty_tier", "country")
 
 
@@ -47,8 +47,8 @@ def fact_sales_as_of(spark: SparkSession, root: str) -> DataFrame:
 def tier_revenue(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Monthly revenue and buying customers per loyalty tier held at the time of sale."""
     facts = sales.where(F.col("transaction_date").isNotNull()).select(
-        "customer_id", "total_price", utc_date("transaction_date").alias("__day"))
-    joined = lookup_as_of(facts, versions, "customer_id", "__day", ("loyalty_tier",))
+        "transaction_id", "customer_id", "total_price", utc_date("transaction_date").alias("__day"))
+    joined = lookup_as_of(facts, versions, "customer_id", "__day", ("loyalty_tier",), "transaction_id")
     return joined.groupBy(F.col("loyalty_tier").alias("tier"), F.trunc("__day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("customer_id").alias("customers"),
         sum_cents("total_price").alias("revenue"))

@@ -76,6 +76,11 @@ class Lake:
             list(pool.map(lambda n: getattr(self, n), names))
 
     # Facts --------------------------------------------------------------
+    def costed_sales(self, *take: str) -> DataFrame:
+        """Silver sales lines with gross profit and the columns ``take`` of their product; no keys are made."""
+        products = gold.current_members(self.silver("product_catalog"), "product_id")
+        return gold.costed_sales(self.silver("sales_transactions"), products, *take)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         self.prepare("dim_customer", "dim_product", "dim_store")

@@ -304,13 +304,9 @@ def daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Products ------------------------------------------------------------------------
-def _sales_with_category(lake: Lake) -> DataFrame:
-    return lake.fact_sales.join(lake.dim_product.select("product_key", "product_id", "product_name", "category"),
-                                "product_key", "left")
-
-
 def category_margin(sales_with_category: DataFrame) -> DataFrame:
-    per = sales_with_category.groupBy("category", "transaction_year", "transaction_month").agg(
+    day = utc_date("transaction_date")
+    per = sales_with_category.groupBy("category", F.year(day).alias("transaction_year"), F.month(day).alias("transaction_month")).agg(
         sum_cents("total_price").alias("revenue"), sum_cents("gross_profit").alias("gross_profit"),
         sum_cents(F.when(F.col("gross_profit").isNotNull(), F.col("total_price"))).alias("costed_revenue"),
     )
@@ -319,12 +315,15 @@ def category_margin(sales_with_category: DataFrame) -> DataFrame:
 
 
 def monthly_category_margin(spark: SparkSession, root: str) -> DataFrame:
-    return category_margin(_sales_with_category(Lake(spark, root)))
+    return category_margin(Lake(spark, root).costed_sales("category"))
 
 
 def top_products(sales_with_category: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best-selling products by revenue per category, ties at the cut-off kept."""
-    per = sales_with_category.where(F.col("product_key").isNotNull()).groupBy(
+    """The ``n`` best-selling products by revenue per category, ties at the cut-off kept.
+
+    Lines of unknown products (which have no name) don't count.
+    """
+    per = sales_with_category.where(F.col("product_name").isNotNull()).groupBy(
         "category", "product_id", "product_name"
     ).agg(sum_cents("total_price").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
     ranked = top_k_with_ties(per.where(F.col("revenue").isNotNull()), "category", "revenue", n, "product_id")
@@ -332,7 +331,7 @@ def top_products(sales_with_category: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return top_products(_sales_with_category(Lake(spark, root)))
+    return top_products(Lake(spark, root).costed_sales("product_name", "category"))
 
 
 # Customers -----------------------------------------------------------------------

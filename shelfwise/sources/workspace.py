@@ -6,6 +6,7 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,6 +52,25 @@ def has_rows(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def move_partitions(spark: SparkSession, written: str, folder: str, unnamed: str) -> None:
+    """Move the files of ``written``, just written with one partition column, to ``<folder>/<value>/``.
+
+    Files of a null value go to ``unnamed``.  The emptied folder is removed.
+    """
+    fs, source = _fs(spark, written)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for part in fs.listStatus(source):
+        _, found, value = part.getPath().getName().partition("=")
+        if not found:
+            continue
+        target = path(f"{folder}/{unnamed if value == '__HIVE_DEFAULT_PARTITION__' else value}")
+        fs.mkdirs(target)
+        for file in fs.listStatus(part.getPath()):
+            if not fs.rename(file.getPath(), path(target, file.getPath().getName())):
+                raise OSError(f"could not move {file.getPath()} to {target}")
+    fs.delete(source, True)
+
+
 def new_version_path(path: str) -> str:
     """A fresh version folder of a rebuilt table: ``<path>/v=<increasing number>``."""
     return f"{path}/v={time.time_ns():020d}"
@@ -64,16 +84,22 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def read_current(spark: SparkSession, path: str):
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None):
     """Read the current version of a rebuilt table.
 
     Rebuilds write a new version folder and never remove the older ones, so a failed
-    rebuild leaves the previous version current and readable.
+    rebuild leaves the previous version current and readable.  With its ``schema``, a
+    partitioned table without rows can be read too.
     """
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(version)
+    return read_stored(spark, version, schema) if schema else spark.read.parquet(version)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType):
+    """Read a table by its known schema, with the columns in that order, whether it has rows or not."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_marker(spark: SparkSession, folder: str, value: str) -> None:

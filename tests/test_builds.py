@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 from collections import Counter
 
@@ -26,17 +25,15 @@ def _resolved(spark, fact, dims):
 def test_incremental_refresh_equals_full_build(spark, sf001):
     warehouse = new_run_folder(spark, "test-incremental")
     build.refresh_sales(spark, sf001, warehouse, "2025-04-30", initial=True)
-    before = {os.path.basename(p): sorted(os.listdir(p)) for p in glob.glob(
-        warehouse.replace("file:", "") + "/gold/fact_sales/v=*/transaction_year=*/transaction_month=*")}
+    old_keys = {r.customer_id: r.customer_key for r in read_current(spark, f"{warehouse}/gold/dim_customer").collect()}
     refreshed = build.refresh_sales(spark, sf001, warehouse, "2025-04-30", initial=False)
     dims_inc = {n: read_current(spark, f"{warehouse}/gold/{n}") for n in ("dim_customer", "dim_product", "dim_store")}
     lake = Lake(spark, sf001)
     dims_full = {"dim_customer": lake.dim_customer, "dim_product": lake.dim_product, "dim_store": lake.dim_store}
     assert _resolved(spark, refreshed, dims_inc) == _resolved(spark, lake.fact_sales, dims_full)
     # Existing members keep their keys.
-    old_keys = read_current(spark, f"{warehouse}/gold/dim_customer")
-    assert old_keys.select("customer_key").distinct().count() == old_keys.count()
-    assert before  # partitions existed before the refresh
+    new_keys = {r.customer_id: r.customer_key for r in dims_inc["dim_customer"].collect()}
+    assert old_keys and old_keys.items() <= new_keys.items() and len(set(new_keys.values())) == len(new_keys)
 
 
 def test_bronze_rerun_adds_nothing(spark, sf001):
@@ -60,6 +57,27 @@ def test_landing_folder_reads_back_exactly(spark, sf001):
         assert Counter(map(tuple, back.collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_landed_csv_has_a_folder_per_day_and_keeps_odd_text(spark, tmp_path):
+    f = FEEDS["inventory_snapshot"]
+    # Made-up values that CSV could mistake for null, a quote or an escape.
+    odd = ["\\N", "\\\\N", "", None, 'a,"b"\\', "\\", " x\ny "]
+    rows = spark.createDataFrame([(*[v] * len(f.payload), d) for v in odd for d in ("2025-01-01", None)],
+                                 ", ".join(f"{c} string" for c in (*f.payload, "landing_day"))).withColumn("landing_day", F.col("landing_day").cast("date"))
+    for _ in range(2):
+        landing.write_landing(rows, f, str(tmp_path))
+    assert sorted(os.listdir(tmp_path / "batch" / f.name)) == ["2025-01-01", landing.UNDATED]
+    back = landing.read_landing(spark, f, str(tmp_path))
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.union(rows).collect()))
+
+
+def test_layer_job_logs_its_rows(spark, sf001, tmp_path):
+    lake = Lake(spark, sf001)
+    table = build.publish_bronze(lake, "campaigns", str(tmp_path))
+    assert build.publish_bronze(lake, "campaigns", str(tmp_path)).count() == table.count()
+    log = spark.read.parquet(f"{tmp_path}/row_counts").where("layer = 'bronze' and table_name = 'campaigns'").collect()
+    assert sorted((r.raw_rows, r.written_rows) for r in log) == [(lake.raw("campaigns").count(), n) for n in (0, table.count())]
+
+
 def test_day_by_day_replay_with_restart_equals_closed_form(spark, data_dir):
     from shelfwise.plans import daily, history
 
