@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shelfwise.llm.tokens import WordPieces, binary, encoder, tokenizer_file
 from shelfwise.llm.words import blocks
-from shelfwise.sources.workspace import new_run_folder
+from shelfwise.sources.workspace import as_table, new_run_folder
 
 SEQUENCE, CLASS = 2048, 16
 
@@ -155,8 +155,9 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """Every document's token ids as pieces of sequences of 2048: where each piece goes, and a checksum of its ids."""
     with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
         pieces = token_pieces(docs, file.read())
-    return pack(pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
-                              F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    # Written before they are numbered, so that a task needs one Python worker at a time.
+    return pack(as_table(pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                                       F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,7 @@ RULES = (
 
 
 def rule_order(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sampled: int = SAMPLED_TEXTS) -> list[Rule]:
-    """The rules by rejections per second on at most ``sampled`` texts; the order never changes a verdict."""
+    """The rules by rejections per second on about ``sampled`` texts, measured where they lie; the order never changes a verdict."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +111,7 @@ def rule_order(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sampl
                 rates.append(float(broken.sum()) / (time.perf_counter() - began))
             yield pa.RecordBatch.from_pydict({"rule": [r.name for r in rules], "rate": rates})
 
-    sample = docs.select(F.col(text).alias("text")).orderBy(F.xxhash64("text")).limit(sampled)
+    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sampled / max(docs.count(), 1)), seed=1)
     rate = {r["rule"]: r["rate"] for r in sample.mapInArrow(run, "rule string, rate double").groupBy("rule").agg(F.sum("rate").alias("rate")).collect()}
     return sorted(rules, key=lambda r: -rate.get(r.name, 0.0))
 
