@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.tokens import WordPieces, binary, encoder, tokenizer_file
+from shelfwise.llm.tokens import WordPieces, binary, tokenizer_file
 from shelfwise.llm.words import blocks
 from shelfwise.sources.workspace import as_table, new_run_folder
 
@@ -35,9 +35,10 @@ def token_pieces(docs: DataFrame, definition: bytes, end_id: int = 1, longest: i
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordPieces(shared.value)  # with its cache, gone when the task ends
         for batch in batches:
             for part in blocks(batch, "text"):
-                ids, at = encoder(WordPieces, shared.value).encode(part["text"])
+                ids, at = encoder.encode(part["text"])
                 ids = np.insert(ids, at[1:], end_id).astype(np.uint32)
                 at = at + np.arange(len(at))
                 size = np.diff(at)
