@@ -18,6 +18,12 @@ from shelfwise.sources.workspace import new_run_folder
 
 #: A text whose best language gets less than this is in none of the languages learned.
 LEAST_SCORE = 0.35
+#: Text that Spark hands to a Python worker at once, so that long documents don't add up.
+BATCH_BYTES = 4 << 20
+
+
+def _read_in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def _keep(docs: DataFrame, judged: Callable[[DataFrame, str], DataFrame], kept: Column) -> DataFrame:
@@ -29,17 +35,20 @@ def _keep(docs: DataFrame, judged: Callable[[DataFrame, str], DataFrame], kept:
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that break a quality rule."""
+    _read_in_small_batches(spark)
     return _keep(docs, lambda rows, text: judge(rows, text=text), F.col("kept"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in none of the languages that the labelled ones are in."""
+    _read_in_small_batches(spark)
     network = train(docs)
     return _keep(docs, lambda rows, text: predict(rows, network, text=text), (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near copies; documents without an id stay."""
+    _read_in_small_batches(spark)
     folder = new_run_folder(spark, "copies")
     similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct().write.parquet(folder)
     return docs.join(spark.read.schema("doc_id long").parquet(folder), "doc_id", "left_anti").select(*docs.columns)
@@ -47,6 +56,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    _read_in_small_batches(spark)
     return pack_documents(docs)
 
 
