@@ -211,9 +211,16 @@ def _keyed_dimension(members: DataFrame, natural: str, key: str, previous: DataF
     return members.drop(key).join(key_map, natural, "left")
 
 
-def _dims(spark: SparkSession, warehouse: str, previous: bool) -> dict[str, DataFrame]:
+def _stored_bronze(lake: Lake, warehouse: str, feed: str) -> DataFrame:
+    """A bronze table, which may have no rows yet."""
+    return read_stored(lake.spark, f"{warehouse}/bronze/{feed}", lake.bronze(feed).schema)
+
+
+def _dims(lake: Lake, warehouse: str, previous: bool) -> dict[str, DataFrame]:
+    spark = lake.spark
+
     def sv(feed):
-        return silver(spark.read.parquet(f"{warehouse}/bronze/{feed}"), feed)
+        return silver(_stored_bronze(lake, warehouse, feed), feed)
 
     def prev(name):
         return read_current(spark, f"{warehouse}/gold/{name}") if previous else None
@@ -246,24 +253,23 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     or cost changed).  Other partitions keep their files.
     """
     lake = Lake(spark, raw_root)
-    sales_path = f"{warehouse}/bronze/sales_transactions"
     before_load = None if initial else checkpointed(
-        spark.read.parquet(sales_path).select("transaction_id").distinct())
+        _stored_bronze(lake, warehouse, "sales_transactions").select("transaction_id").distinct())
     for feed in _SALES_INPUTS:
         batch = lake.raw(feed) if cutoff is None else _landed_by(lake.raw(feed), "landed_at", cutoff, not initial)
         load_bronze(spark, batch, feed, f"{warehouse}/bronze/{feed}")
-    dims = {n: checkpointed(df) for n, df in _dims(spark, warehouse, previous=not initial).items()}
+    dims = {n: checkpointed(df) for n, df in _dims(lake, warehouse, previous=not initial).items()}
     changed = None if initial else _changed_ids(spark, warehouse, dims)
     for name, df in dims.items():
         _rebuild(spark, df, f"{warehouse}/gold/{name}")
     dim = {n: read_current(spark, f"{warehouse}/gold/{n}") for n in dims}
-    sales = silver(spark.read.parquet(sales_path), SALES)
+    sales = silver(_stored_bronze(lake, warehouse, "sales_transactions"), SALES)
     fact = gold.fact_sales(sales, dim["dim_customer"], dim["dim_product"], dim["dim_store"])
     parts = gold.FACT_PARTITIONS["fact_sales"]
     path = f"{warehouse}/gold/fact_sales"
     if initial:
         _rebuild(spark, fact.hint("rebalance", *parts), path, parts)
-        return read_current(spark, path)
+        return read_current(spark, path, fact.schema)
     new_lines = new_keys_only(sales, before_load, SALES.key)
     touched = _partitions_of(new_lines)
     for id_col, ids in changed.items():
@@ -276,7 +282,7 @@ def refresh_sales(spark: SparkSession, raw_root: str, warehouse: str, cutoff: st
     current = current_version(spark, path)
     redo.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*parts).parquet(current)
-    return spark.read.parquet(current)
+    return read_stored(spark, current, fact.schema)
 
 
 def _partitions_of(sales: DataFrame) -> DataFrame:

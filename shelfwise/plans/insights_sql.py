@@ -63,3 +63,14 @@ changes AS (
             FROM files JOIN contract USING (feed) ANTI JOIN seen USING (feed, landing_day, source_file, field))
 SELECT feed, landing_day, field, change, contract_type, count(*) AS files FROM changes GROUP BY ALL
 """
+
+STALLED_ORDERS_SQL = r"""
+WITH events AS (SELECT order_id, upper(trim(event_type)) AS kind, landed_at FROM order_events WHERE order_id IS NOT NULL),
+orders AS (
+  SELECT order_id, min(landed_at) FILTER (kind = 'ORDER_PLACED') AS placed_at,
+         min(landed_at) FILTER (kind IN ('ORDER_SHIPPED', 'ORDER_DELIVERED', 'ORDER_CANCELLED')) AS moved_at
+  FROM events GROUP BY order_id)
+SELECT order_id, placed_at, placed_at + INTERVAL 72 HOURS AS raised_at, moved_at AS resolved_at
+FROM orders, (SELECT max(landed_at) AS latest FROM order_events)
+WHERE placed_at + INTERVAL 72 HOURS < latest AND (moved_at IS NULL OR moved_at > placed_at + INTERVAL 72 HOURS)
+"""

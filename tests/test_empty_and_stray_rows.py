@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from shelfwise.contracts import FEEDS
-from shelfwise.plans.build import load_bronze
+from shelfwise.plans.build import load_bronze, refresh_sales
 from shelfwise.plans.reports import attribute_campaigns
-from shelfwise.streaming.jobs import bronze_sink, read_epochs
+from shelfwise.sources.workspace import new_run_folder
+from shelfwise.streaming.jobs import bronze_sink, channel_totals, no_events, read_epochs
 
 
 def test_loads_go_on_after_an_empty_first_one(spark, sf001, tmp_path):
@@ -19,7 +20,7 @@ def test_loads_go_on_after_an_empty_first_one(spark, sf001, tmp_path):
     sink = bronze_sink(spark, "clickstream", f"{tmp_path}/stream")
     sink(rows.limit(0), 0)
     sink(rows, 1)
-    assert read_epochs(spark, f"{tmp_path}/stream").count() > 0
+    assert read_epochs(spark, f"{tmp_path}/stream", no_events(spark, "clickstream")).count() > 0
 
 
 def test_campaign_without_start_covers_nothing_and_stray_order_dates_are_cheap(spark):
@@ -27,3 +28,17 @@ def test_campaign_without_start_covers_nothing_and_stray_order_dates_are_cheap(s
     campaigns = spark.createDataFrame([("C1", None, None), ("C2", dt.date(2025, 2, 1), None), ("C3", dt.date(2025, 1, 1), dt.date(2025, 3, 1))],
                                       "campaign_id string, start_date date, end_date date")
     assert {r.order_id: r.campaign_id for r in attribute_campaigns(orders, campaigns).collect()} == {"a": "C2", "b": "C2", "c": None}
+
+
+def test_views_of_streams_without_rows_are_empty(spark, tmp_path):
+    table = f"{tmp_path}/none"
+    assert read_epochs(spark, table, no_events(spark, "footfall")).columns == no_events(spark, "footfall").columns
+    assert read_epochs(spark, table, no_events(spark, "footfall")).count() == channel_totals(spark, table).count() == 0
+    bronze_sink(spark, "footfall", table)(no_events(spark, "footfall"), 0)
+    assert read_epochs(spark, table, no_events(spark, "footfall")).count() == 0
+
+
+def test_sales_refresh_goes_on_after_a_first_load_without_rows(spark, sf001):
+    warehouse = new_run_folder(spark, "test-refresh")
+    assert refresh_sales(spark, sf001, warehouse, "2020-01-01", initial=True).count() == 0
+    assert refresh_sales(spark, sf001, warehouse, "2020-01-01", initial=False).count() > 0
