@@ -31,6 +31,8 @@ WIDTH = 5
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 4
 SHARED = 0xFFFFFFFF
+#: 64-bit words of the filter that picks texts before they are shuffled; it is broadcast, so its size is bounded.
+FILTER_WORDS = 1 << 20
 DOCUMENT = np.dtype([("doc_id", np.int64), ("known", np.int64), ("n", np.int64), ("key", np.uint64, 2)])
 
 
@@ -123,6 +125,22 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _picked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose doc_id is wanted, and a few others: a Bloom filter, each id with three bits of one word.
+
+    Up to eight ids share a word; beyond eight million ids more do, and more rows pass in vain.
+    """
+    words = min(FILTER_WORDS, 1 << (wanted.count() // 8).bit_length())
+    hashed = F.xxhash64("doc_id")
+    bits = F.lit(0).cast("long")
+    for place in (0, 6, 12):
+        bits = bits.bitwiseOR(F.expr(f"shiftleft(1L, cast(shiftright(xxhash64(doc_id), {place}) & 63 as int))"))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    table = wanted.groupBy(word.alias("__word")).agg(F.bit_or(bits).alias("__bits"))
+    return (rows.join(F.broadcast(table), word == F.col("__word"))
+            .where(F.col("__bits").bitwiseAND(bits) == bits).select(*rows.columns))
+
+
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """The least node that each node of ``edges`` (a, b) is connected with: node, least.
 
@@ -180,7 +198,8 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
                 grams = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(value.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([block["doc_id"], block["key"], grams], ["doc_id", "key", "grams"]).filter(same)
 
-    source = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).join(wanted, "doc_id")
+    source = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    source = _picked(source, wanted).join(wanted, "doc_id")
     chosen = _write(source.select("doc_id", "key", "text").mapInArrow(sets, "doc_id long, key binary, grams array<long>")
                     .dropDuplicates(["key"]).select(F.struct("doc_id", "key").alias("node"), "grams"), f"{folder}/sets")
 
