@@ -90,13 +90,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Only sizes are grouped by file: a few bytes for each record of an archive.
     """
-    pieces = (spark.read.option("lineSep", MAGIC).text(folder)
-              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("place")))
     header = F.substring_index("value", BREAK, 1)
     length = F.regexp_extract(header, r"(?im)^Content-Length: *(\d{1,15})\r?$", 1)
     needed = F.when((length != "") & F.col("value").contains(BREAK), F.octet_length(header) + length.cast("long") + 2 * len(BREAK)).otherwise(-1)
-    found = (pieces.select("file", "block", "place", F.octet_length("value").cast("long").alias("bytes"), needed.cast("long").alias("needed"))
+    scanned = (spark.read.option("lineSep", MAGIC).text(folder)
+               .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                       F.monotonically_increasing_id().alias("place"), F.octet_length("value").cast("long").alias("bytes"), needed.cast("long").alias("needed")))
+    # Places depend on how Spark splits the files, which changes with the executors at hand: they are taken once and stored.
+    stored = new_run_folder(spark, "pieces")
+    scanned.write.option("compression", "zstd").parquet(stored)
+    pieces = spark.read.schema(scanned.schema).parquet(stored)
+    found = (pieces.select("file", "block", "place", "bytes", "needed")
              .groupBy("file").applyInPandas(lambda one: chain(one), "place long, record long"))
     exceptions = new_run_folder(spark, "archives")
     found.write.parquet(exceptions)
