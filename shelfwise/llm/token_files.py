@@ -100,6 +100,9 @@ class Decoder:
         return out.T.ravel()[:n]
 
 
+BLOCK = "start long, doc_ids array<long>, sizes array<long>, bits binary, marks array<long>"
+
+
 def _shard(docs: DataFrame, id: str, text: str, definition: bytes, end_id: int, folder: str) -> DataFrame:
     """Encode the documents, sorted, into rows of whole documents; ``shard`` and ``before`` place a row in the corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -139,7 +142,8 @@ def write_tokens(docs: DataFrame, folder: str, definition: bytes, end_id: int =
     """Write the token ids of all documents to ``folder``, which must not exist.
 
     ``end_id`` follows each document; a null or empty text has no other.  Documents with a null id
-    come first, repeated ids stay.  An empty table gives files without blocks.
+    come first, repeated ids stay.  The files below ``blocks``, by name, hold the documents in that
+    order; an empty table has none.
     """
     spark = docs.sparkSession
     staged = _shard(docs, id, text, definition, end_id, folder)
@@ -175,13 +179,13 @@ def write_tokens(docs: DataFrame, folder: str, definition: bytes, end_id: int =
                 ids = _ids(batch["ids"][row].as_py(), sum(batch["sizes"][row].as_py()))
                 words, marks = pack_bits(ids, code, bits)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(row, 1) for c in ("start", "doc_ids", "sizes")),
+                    [*(batch[c].slice(row, 1) for c in ("shard", "start", "doc_ids", "sizes")),
                      pa.array([words.tobytes()], pa.binary()), pa.array([marks], pa.list_(pa.int64()))],
-                    ["start", "doc_ids", "sizes", "bits", "marks"])
+                    ["shard", "start", "doc_ids", "sizes", "bits", "marks"])
 
-    (staged.join(F.broadcast(offsets), "shard").select((F.col("before") + F.col("offset")).alias("start"), "doc_ids", "sizes", "ids")
-     .mapInArrow(write, "start long, doc_ids array<long>, sizes array<long>, bits binary, marks array<long>")
-     .write.option("compression", "none").parquet(f"{folder}/blocks"))
+    (staged.join(F.broadcast(offsets), "shard").select("shard", (F.col("before") + F.col("offset")).alias("start"), "doc_ids", "sizes", "ids")
+     .mapInArrow(write, f"shard int, {BLOCK}").withColumn("part", F.format_string("%010d", "shard")).drop("shard")
+     .sortWithinPartitions("part", "start").write.option("compression", "none").partitionBy("part").parquet(f"{folder}/blocks"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +207,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     [batch["doc_ids"][row].values, pa.array(at[:-1] + batch["start"][row].as_py()), pa.array(np.diff(at)), binary(ids, at)],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    return (spark.read.parquet(f"{folder}/blocks").select("start", "doc_ids", "sizes", "bits", "marks")
+    return (spark.read.schema(BLOCK).parquet(f"{folder}/blocks").select("start", "doc_ids", "sizes", "bits", "marks")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
 
 

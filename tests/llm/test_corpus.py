@@ -189,3 +189,30 @@ def test_groups_equal_brute_force(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(docs).collect() if r.doc_id is not None}
     assert got == {k: (len(s), least[k]) for k, s in sets.items()}
     assert similarity.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_archives_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    pages = spark.createDataFrame([(k, f"http://a.b/{k}", f"page {k} " * 30 + (archives.MAGIC if k % 7 == 0 else "")) for k in range(60)], "page_id long, url string, html string")
+    archives.write_archives(pages.coalesce(2), f"{tmp_path}/warc")
+    settings = {"spark.sql.files.maxPartitionBytes": ("3000", "700"), "spark.sql.files.openCostInBytes": ("0", "0")}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, values in settings.items():
+            spark.conf.set(name, values[0])
+        records = archives.read_archives(spark, f"{tmp_path}/warc")
+        for name, values in settings.items():
+            spark.conf.set(name, values[1])
+        got = Counter(r.content.split(archives.BREAK, 1)[1] for r in records.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == Counter(r.html for r in pages.collect())
+
+
+def test_token_files_read_by_name_are_in_document_order(spark, tmp_path):
+    rows = [(k, "word " * (1 + 400 * (k % 37 == 5) + k % 11)) for k in range(600)]  # shards of very different size
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
+        token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), f"{tmp_path}/tokens", file.read())
+    files = sorted(str(p) for p in (tmp_path / "tokens" / "blocks").rglob("*.parquet"))
+    starts = [r.start for f in files for r in spark.read.parquet(f).select("start").collect()]
+    assert len(files) > 1 and len(starts) > 1 and starts == sorted(starts)
