@@ -13,6 +13,8 @@ session time zone, so results are the same on any cluster.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +70,20 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def on_days(ts: str | Column, after: date | None = None, until: date | None = None) -> Column:
+    """Whether a timestamp lies on a UTC day after ``after`` and not after ``until`` (None: no bound).
+
+    The timestamp itself is compared, so the bounds reach a Parquet scan.
+    """
+    ts = _col(ts)
+
+    def following(day: date) -> Column:
+        return F.lit(datetime.combine(day + timedelta(days=1), time(), timezone.utc))
+
+    low = F.lit(True) if after is None else ts >= following(after)
+    return low if until is None else low & (ts < following(until))
+
+
 def parse_date(c: str | Column) -> Column:
     c = _col(c)
     return F.when(c.rlike(_DATE_TEXT), c.try_cast("date")).when(

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.contracts import FEEDS, SALES
-from shelfwise.functions.parsing import utc_date
+from shelfwise.functions.parsing import on_days, utc_date
 from shelfwise.operators.merge import first_landed_rows, new_keys_only, with_scalars
 from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
@@ -197,8 +197,8 @@ _SALES_INPUTS = ("sales_transactions", "customer_master", "product_catalog", "in
 
 
 def _landed_by(df: DataFrame, arrival: str, cutoff: str, after: bool) -> DataFrame:
-    day = utc_date(arrival)
-    return df.where(day > F.lit(cutoff).cast("date")) if after else df.where(day <= F.lit(cutoff).cast("date"))
+    day = date.fromisoformat(cutoff)
+    return df.where(on_days(arrival, after=day) if after else on_days(arrival, until=day))
 
 
 def _keyed_dimension(members: DataFrame, natural: str, key: str, previous: DataFrame | None) -> DataFrame:

@@ -11,18 +11,22 @@ brought to the driver.
 from __future__ import annotations
 
 import time
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.contracts import FEEDS, SALES
-from shelfwise.functions.parsing import utc_date
+from shelfwise.contracts import FEEDS, ORDERS, PRODUCTS, SALES
+from shelfwise.functions.parsing import on_days, utc_date
+from shelfwise.operators.history import scd2_versions
+from shelfwise.operators.merge import join_null_safe, latest_per_key
 from shelfwise.plans.build import load_bronze
-from shelfwise.plans.history import cumulative_totals, extend_keys
+from shelfwise.plans.history import CUSTOMER_TRACKED, PRODUCT_TRACKED, cumulative_totals, extend_keys
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.layers import silver
-from shelfwise.sources.workspace import new_version_path, path_exists, read_current, read_marker, write_marker
+from shelfwise.sources.workspace import (has_rows, new_run_folder, new_version_path, path_exists, read_current, read_marker, read_stored,
+                                         write_marker)
 
 
 def landing_days(raw: DataFrame, arrival: str = "landed_at") -> list[date]:
@@ -44,7 +48,7 @@ def replay_sales_loads(spark: SparkSession, raw_root: str, warehouse: str, until
     bronze_path, marker = f"{warehouse}/bronze/sales_transactions", f"{warehouse}/_sales_committed_day"
     days = landing_days(raw)
     for d in _pending(spark, days, marker, until):
-        load_bronze(spark, raw.where(utc_date("landed_at") == F.lit(d)), "sales_transactions", bronze_path)
+        load_bronze(spark, raw.where(on_days("landed_at", d - timedelta(days=1), d)), "sales_transactions", bronze_path)
         write_marker(spark, marker, str(d))
     done = read_marker(spark, marker)
     loaded_days = raw.select(utc_date("landed_at").alias("landing_day")).distinct() \
@@ -64,7 +68,7 @@ def assign_keys_by_day(spark: SparkSession, raw_root: str, warehouse: str, until
         raw = raw.where(F.col(c).isNotNull())
     path, marker = f"{warehouse}/customer_keys", f"{warehouse}/_keys_committed_day"
     for d in _pending(spark, landing_days(raw), marker, until):
-        ids = raw.where(utc_date("landed_at") == F.lit(d)).select("customer_id")
+        ids = raw.where(on_days("landed_at", d - timedelta(days=1), d)).select("customer_id")
         if path_exists(spark, path):
             current = read_current(spark, path)
         else:
@@ -77,69 +81,119 @@ def assign_keys_by_day(spark: SparkSession, raw_root: str, warehouse: str, until
     return read_current(spark, path)
 
 
+def _landed_since(rows: DataFrame, arrival: str, marker: str, until: date | None) -> tuple[DataFrame, date | None]:
+    """Rows that landed after the last committed day, and the last day among them (None: there are none)."""
+    done = read_marker(rows.sparkSession, marker)
+    new = rows.where(on_days(arrival, date.fromisoformat(done) if done else None, until))
+    last = new.agg(F.max(utc_date(arrival))).first()[0]
+    return (new if last is None else new.where(on_days(arrival, until=last))), last
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
     """Upsert a batch into a current-state table: per key, the row greatest in ``order`` wins.
 
     Because the winner depends only on ``order``, applying batches in any sequence, a
     late batch, or the same batch twice gives the same table.  The table is rewritten
-    as a new version; the previous one stays readable.
+    as a new version; the previous one stays readable.  Rows without a key are left out.
     """
-    from shelfwise.operators.merge import latest_per_key
-
     merged = batch
     if path_exists(spark, path):
-        merged = read_current(spark, path).unionByName(batch)
+        merged = read_current(spark, path, batch.schema).unionByName(batch)
     current = latest_per_key(merged, keys, order, drop_null_keys=True)
     current.write.mode("errorifexists").parquet(new_version_path(path))
 
 
-def upsert_orders_by_run(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
-    """Apply API order runs one landing day at a time to the current orders table."""
-    from shelfwise.contracts import ORDERS
+def _upsert_landed(rows: DataFrame, arrival: str, path: str, keys: list[str], order: list[str], until: date | None) -> DataFrame:
+    """Upsert what landed since the last committed day, commit the day, and return the table."""
+    spark, marker = rows.sparkSession, f"{path}_committed_day"
+    new, last = _landed_since(rows, arrival, marker, until)
+    if last or not path_exists(spark, path):
+        upsert_latest(spark, new, path, keys, order)
+    if last:
+        write_marker(spark, marker, str(last))
+    return read_current(spark, path, rows.schema)
+
 
+def upsert_orders(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
+    """Upsert the API runs fetched since the last committed day into the current orders table."""
     records = Lake(spark, raw_root).raw("orders").select(*ORDERS.payload, "run_id", "fetched_at")
-    path, marker = f"{warehouse}/orders_current", f"{warehouse}/_orders_committed_day"
-    for d in _pending(spark, landing_days(records, "fetched_at"), marker, None):
-        upsert_latest(spark, records.where(utc_date("fetched_at") == F.lit(d)), path, ["order_id"], ["fetched_at"])
-        write_marker(spark, marker, str(d))
-    return read_current(spark, path)
+    return _upsert_landed(records, "fetched_at", f"{warehouse}/orders_current", ["order_id"], ["fetched_at"], until)
+
+
+def upsert_products(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
+    """Upsert the catalog extracts landed since the last committed day into the current catalog.
+
+    The newest extract of a product wins, however late an older one lands.
+    """
+    rows = Lake(spark, raw_root).raw("product_catalog").select(*PRODUCTS.payload, "extract_date", "landed_at")
+    return _upsert_landed(rows, "landed_at", f"{warehouse}/catalog_current", ["product_id"], ["extract_date", "landed_at"], until)
 
 
 HISTORY_BUCKETS = 64
 
 
-def merge_customer_extracts(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
-    """Merge each landing day's customer extracts into type-2 history.
+def merge_extracts(cleaned: DataFrame, key: str, tracked: Sequence[str], path: str, until: date | None = None) -> DataFrame:
+    """Merge the extracts landed since the last committed day into a type-2 history, and return its current rows.
 
-    Cleaned extract rows are kept, insert-only, in a table bucketed by a hash of the
-    customer id.  Each day's merge recomputes the versions of the buckets that day
-    touched (a late extract takes its place by extract_date) and appends them as a
-    new version of those buckets (``bucket=<b>/v=<n>``); readers take each bucket's
+    Cleaned extract rows are kept, insert-only, in a table bucketed by a hash of the key.
+    A merge recomputes the versions of the buckets that the new rows touch (a late extract
+    takes its place by extract_date, and a new version closes the one before it) and appends
+    them as a new version of those buckets (``bucket=<b>/v=<n>``); readers take each bucket's
     newest version, so nothing already written is removed.
     """
-    from shelfwise.plans.history import customer_history
-
-    cleaned = Lake(spark, raw_root).cleaned_all("customer_master").drop("_ingestion_date")
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(HISTORY_BUCKETS)).alias("bucket")
-    extracts, history = f"{warehouse}/customer_extracts", f"{warehouse}/customer_history"
-    marker = f"{warehouse}/_history_committed_day"
-    for d in _pending(spark, landing_days(cleaned), marker, until):
-        day_rows = cleaned.where(utc_date("landed_at") == F.lit(d)).select("*", bucket)
-        new_rows = day_rows
-        if path_exists(spark, extracts):
-            from shelfwise.operators.merge import join_null_safe
-
-            new_rows = join_null_safe(day_rows, spark.read.parquet(extracts), day_rows.columns, "left_anti")
-        new_rows.write.mode("append").partitionBy("bucket").parquet(extracts)
-        touched = day_rows.select("bucket").distinct()
-        rows = spark.read.parquet(extracts).join(F.broadcast(touched), "bucket", "left_semi")
-        versions = customer_history(rows).select("*", bucket, F.lit(time.time_ns()).alias("v"))
-        versions.write.mode("append").partitionBy("bucket", "v").parquet(history)
-        write_marker(spark, marker, str(d))
-    return current_buckets(spark.read.parquet(history))
+    spark = cleaned.sparkSession
+    extracts, history, marker = f"{path}/extracts", f"{path}/history", f"{path}/_committed_day"
+    bucket = F.pmod(F.xxhash64(key), F.lit(HISTORY_BUCKETS)).cast("int").alias("bucket")
+    rows = cleaned.select(key, "extract_date", "landed_at", *tracked)
+    new, last = _landed_since(rows, "landed_at", marker, until)
+    new = new.distinct().select("*", bucket)
+    if has_rows(spark, extracts):
+        new = join_null_safe(new, read_stored(spark, extracts, new.schema), rows.columns, "left_anti")
+    if last or not path_exists(spark, history):
+        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(extracts)
+        stored = read_stored(spark, extracts, new.schema)
+        since = _landed_since(stored, "landed_at", marker, until)[0]
+        touched = stored.join(F.broadcast(since.select("bucket").distinct()), "bucket", "left_semi")
+        versions = scd2_versions(touched, key, tracked).select("*", bucket, F.lit(time.time_ns()).alias("v"))
+        versions.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket", "v").parquet(history)
+    if last:
+        write_marker(spark, marker, str(last))
+    schema = scd2_versions(rows, key, tracked).schema.add("bucket", "int").add("v", "long")
+    return current_buckets(read_stored(spark, history, schema))
+
+
+def merge_customer_extracts(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
+    """Merge newly landed customer extracts into the customer history."""
+    return merge_extracts(Lake(spark, raw_root).cleaned_all("customer_master"), "customer_id", CUSTOMER_TRACKED, f"{warehouse}/customer_history", until)
+
+
+def merge_product_extracts(spark: SparkSession, raw_root: str, warehouse: str, until: date | None = None) -> DataFrame:
+    """Merge newly landed catalog extracts into the history of prices, costs and active products."""
+    return merge_extracts(Lake(spark, raw_root).cleaned_all("product_catalog"), "product_id", PRODUCT_TRACKED, f"{warehouse}/product_history", until)
 
 
 def current_buckets(history: DataFrame) -> DataFrame:
     """Rows of each bucket's newest version (one row per bucket and version is tiny)."""
     newest = history.groupBy("bucket").agg(F.max("v").alias("v"))
     return history.join(F.broadcast(newest), ["bucket", "v"], "left_semi").drop("bucket", "v")
+
+
+# Each job on tables of its own --------------------------------------------------
+def orders_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current orders table after upserting every API run."""
+    return upsert_orders(spark, root, new_run_folder(spark, "orders"))
+
+
+def product_catalog_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current catalog after upserting every extract."""
+    return upsert_products(spark, root, new_run_folder(spark, "catalog"))
+
+
+def customer_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """The customer history after merging every extract."""
+    return merge_customer_extracts(spark, root, new_run_folder(spark, "customer-history"))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The product history after merging every extract."""
+    return merge_product_extracts(spark, root, new_run_folder(spark, "product-history"))

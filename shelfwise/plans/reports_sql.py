@@ -262,7 +262,7 @@ SURROGATE_KEY_STABLE_EXTENSION_SQL = (
 )
 
 _INV = FEEDS["inventory_snapshot"]
-_INV_ALL = ("(SELECT " + ", ".join(f"{_parse(c, _INV.types[c]) if c in _INV.types else c} AS {c}"
+ALL_INVENTORY_SQL = ("(SELECT " + ", ".join(f"{_parse(c, _INV.types[c]) if c in _INV.types else c} AS {c}"
                                    for c in ("snapshot_date", "product_id", "store_id", "warehouse_id",
                                              "stock_on_hand", "stock_reserved", "reorder_level", "landed_at"))
             + " FROM inventory_snapshot WHERE snapshot_date IS NOT NULL AND product_id IS NOT NULL AND store_id IS"
@@ -270,7 +270,7 @@ _INV_ALL = ("(SELECT " + ", ".join(f"{_parse(c, _INV.types[c]) if c in _INV.type
 INVENTORY_LATEST_POSITION_SQL = (
     "SELECT product_id, store_id, snapshot_date, stock_on_hand, stock_reserved,"
     " CAST(coalesce(stock_on_hand, 0) - coalesce(stock_reserved, 0) AS INTEGER) AS stock_available, reorder_level,"
-    " coalesce(stock_on_hand <= reorder_level, false) AS needs_reorder FROM " + _INV_ALL + " i"
+    " coalesce(stock_on_hand <= reorder_level, false) AS needs_reorder FROM " + ALL_INVENTORY_SQL + " i"
     " QUALIFY row_number() OVER (PARTITION BY product_id, store_id ORDER BY snapshot_date DESC NULLS LAST,"
     " landed_at DESC NULLS LAST, warehouse_id DESC NULLS LAST, stock_on_hand DESC NULLS LAST,"
     " stock_reserved DESC NULLS LAST, reorder_level DESC NULLS LAST) = 1"

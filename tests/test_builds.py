@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.contracts import FEEDS
-from shelfwise.plans import build, medallion
+from shelfwise.plans import build, daily, history, medallion
 from shelfwise.plans.lake import Lake
 from shelfwise.sources import landing
 from shelfwise.sources.workspace import new_run_folder, read_current
@@ -79,8 +81,6 @@ def test_layer_job_logs_its_rows(spark, sf001, tmp_path):
 
 
 def test_day_by_day_replay_with_restart_equals_closed_form(spark, data_dir):
-    from shelfwise.plans import daily, history
-
     root = os.path.join(data_dir, "sf0.001")
     warehouse = new_run_folder(spark, "test-replay")
     days = daily.landing_days(spark.read.parquet(f"{root}/sales_transactions.parquet"))
@@ -92,8 +92,6 @@ def test_day_by_day_replay_with_restart_equals_closed_form(spark, data_dir):
 
 
 def test_keys_by_day_with_restart_equal_closed_form(spark, data_dir):
-    from shelfwise.plans import daily, history
-
     root = os.path.join(data_dir, "sf0.001")
     warehouse = new_run_folder(spark, "test-keys")
     raw = spark.read.parquet(f"{root}/customer_master.parquet")
@@ -105,26 +103,23 @@ def test_keys_by_day_with_restart_equal_closed_form(spark, data_dir):
         Counter(map(tuple, want.collect()))
 
 
-def test_orders_upserted_run_by_run_equal_batch(spark, data_dir):
-    from shelfwise.plans import daily, history
-
-    root = os.path.join(data_dir, "sf0.001")
-    warehouse = new_run_folder(spark, "test-upsert")
-    got = daily.upsert_orders_by_run(spark, root, warehouse)
-    want = history.orders_latest_upsert(spark, root)
-    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
-
-
-def test_history_merged_day_by_day_equals_batch(spark, data_dir):
-    from shelfwise.plans import daily, history
-
-    root = os.path.join(data_dir, "sf0.001")
-    warehouse = new_run_folder(spark, "test-history")
-    days = daily.landing_days(spark.read.parquet(f"{root}/customer_master.parquet"))
-    daily.merge_customer_extracts(spark, root, warehouse, until=days[len(days) // 2])
-    got = daily.merge_customer_extracts(spark, root, warehouse)
-    want = history.customer_scd2(spark, root)
-    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+@pytest.mark.parametrize("name", ["upsert_orders", "upsert_products", "merge_customer_extracts", "merge_product_extracts"])
+def test_tables_kept_load_by_load_equal_batch(spark, data_dir, name):
+    feed, arrival, batch = {
+        "upsert_orders": ("order_pages", "fetched_at", history.orders_latest_upsert),
+        "upsert_products": ("product_catalog", "landed_at", history.product_catalog_current),
+        "merge_customer_extracts": ("customer_master", "landed_at", history.customer_scd2),
+        "merge_product_extracts": ("product_catalog", "landed_at", history.product_price_history)}[name]
+    root = os.path.join(data_dir, "odd")
+    warehouse, job = new_run_folder(spark, "test-loads"), getattr(daily, name)
+    days = daily.landing_days(spark.read.parquet(f"{root}/{feed}.parquet"), arrival)
+    assert job(spark, root, warehouse, until=days[0] - timedelta(days=1)).count() == 0
+    first = job(spark, root, warehouse, until=days[len(days) // 2]).count()
+    job(spark, root, warehouse, until=days[-2])
+    want = batch(spark, root)
+    for _ in range(2):  # the second run finds nothing new
+        got = job(spark, root, warehouse).select(*want.columns)
+        assert 0 < first <= got.count() and Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
 def test_event_messages_decode_to_the_payload(spark, sf001):
