@@ -158,7 +158,7 @@ def merge_extracts(cleaned: DataFrame, key: str, tracked: Sequence[str], path: s
         versions.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket", "v").parquet(history)
     if last:
         write_marker(spark, marker, str(last))
-    schema = scd2_versions(rows, key, tracked).schema.add("bucket", "int").add("v", "long")
+    schema = scd2_versions(rows, key, tracked).schema.add("bucket", "integer").add("v", "long")
     return current_buckets(read_stored(spark, history, schema))
 
 
