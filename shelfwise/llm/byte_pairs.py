@@ -42,7 +42,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str =
 
 
 def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """The rows of ``encode_texts`` with ``decoded``: the bytes that their ids stand for (null ids: none)."""
+    """The rows of ``encode_texts`` with ``decoded``: the bytes that their ids stand for (null ids: none).
+
+    A column ``decoded`` that was there is replaced.
+    """
+    encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(column: pa.Array) -> list[pa.Array]:

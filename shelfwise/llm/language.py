@@ -137,13 +137,16 @@ class Network:
 
 
 def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> Network | None:
-    """Learn from windows spread over whole texts of about TRAINING_DOCS documents of each language; None without any."""
+    """Learn from windows spread over whole texts of about TRAINING_DOCS documents of each language; None without any.
+
+    A text that repeats is learned from once, so that copies can't exceed that bound.
+    """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, TRAINING_DOCS / n))))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -111,8 +111,9 @@ def pack(pieces: DataFrame, length: str = "length", room: int = SEQUENCE) -> Dat
     """Add ``sequence_id`` and ``offset`` so that each sequence holds at most ``room`` and no gaps.
 
     Lengths must lie between 1 and ``room``.  The pieces are written once, so their columns
-    should be few.  An empty table stays empty.
+    should be few.  An empty table stays empty.  New columns replace columns of the same name.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     spark = pieces.sparkSession
     folder = new_run_folder(spark, "packing")
 

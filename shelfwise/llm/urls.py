@@ -63,9 +63,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     possible = (keys.join(F.broadcast(words), _word(F.col("entry")) == F.col("word"))
                 .where(_bits(F.col("entry")).bitwiseAND(F.col("listed")) == _bits(F.col("entry"))))
     found = (possible.join(rules, "entry").groupBy("host", "path")
-             .agg(F.max_by(F.struct("entry", "verdict"), F.struct(F.length("entry"), "suffix")).alias("best")))
+             .agg(F.max_by(F.struct("entry", "verdict"), F.struct(F.length("entry"), "suffix")).alias("__best")))
     return (pages.join(found, ["host", "path"], "left")
-            .select(*pages.columns, F.col("best.entry").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")))
+            .select(*pages.columns, F.col("__best.entry").alias("rule"), F.coalesce("__best.verdict", F.lit("allow")).alias("verdict")))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
