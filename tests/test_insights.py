@@ -96,6 +96,13 @@ def test_recommendations_equal_scoring_every_pair(spark):
     assert found == want
 
 
+def test_recommendations_are_the_same_however_neighbours_are_counted(spark):
+    bought = spark.createDataFrame(sorted({(f"c{k % 23}", f"p{k * k % 29}") for k in range(400)}), "customer_id string, product_id string")
+    by_blocks, by_join, mixed = ({(r.customer_id, r.rank): (r.product_id, round(r.score, 9)) for r in insights.recommend(bought, 5, many).collect()}
+                                 for many in (insights.MANY_BUYERS, 0, 9))
+    assert by_blocks and by_blocks == by_join == mixed
+
+
 def test_recommendations_beat_random_choice(spark, sf001):
     bought = insights.purchases(Lake(spark, sf001).silver("sales_transactions"))
     cutoff = F.lit("2025-06-01T00:00:00Z").cast("timestamp")
