@@ -62,3 +62,15 @@ def test_probabilities_beat_a_constant_and_ignore_the_future(spark, sf001):
     assert predicted.where("probability is null or probability < 0 or probability > 1").count() == 0
     one = spark.createDataFrame([("a", date(2025, 5, 20))], bought.schema)
     assert journeys.repurchase(one).first().probability == 0.5 and journeys.repurchase(one.limit(0)).count() == 0
+
+
+def test_sales_cube_counts_orders_without_shuffling_every_level(spark):
+    lines = spark.createDataFrame(
+        [(None, "web", "toys", "NL", "o1", "c1", 1, 2.0, 1.0), (None, "web", "books", "NL", "o1", "c1", 1, 2.0, 1.0), (None, None, "toys", None, "o2", None, 1, 2.0, 1.0)],
+        "month date, channel string, category string, country string, order_id string, customer string, quantity int, total_price double, gross_profit double")
+    cubed = cube.subtotals(lines)
+    got = {(r.split_by, r.channel, r.category): (r.orders, r.customers) for r in cubed.collect() if r.split_by in ("", "channel", "category")}
+    assert got == {("", None, None): (2, 1), ("channel", "web", None): (1, 1), ("channel", None, None): (1, 0),
+                   ("category", None, "toys"): (2, 1), ("category", None, "books"): (1, 1)}
+    # Only the sums, which are few rows, are expanded to all levels before a shuffle.
+    assert cubed._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
