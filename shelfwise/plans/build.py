@@ -18,15 +18,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.contracts import FEEDS, SALES
+from shelfwise.contracts import FEEDS, ORDERS, SALES
 from shelfwise.functions.parsing import on_days, utc_date
 from shelfwise.operators.merge import first_landed_rows, new_keys_only, with_scalars
 from shelfwise.plans import gold
 from shelfwise.plans.lake import Lake
 from shelfwise.plans.quality import all_field_reports, all_rejections
 from shelfwise.plans.layers import add_audit_columns, silver, with_ingestion_date
-from shelfwise.sources.workspace import (checkpointed, current_version, has_rows, new_run_folder, new_version_path,
-                                         read_current, read_stored)
+from shelfwise.sources.workspace import (as_lookup, broadcast_if_small, checkpointed, current_version, has_rows,
+                                         new_run_folder, new_version_path, read_current, read_stored)
 
 
 def _write_counted(df: DataFrame, writer_fn) -> int:
@@ -36,30 +36,34 @@ def _write_counted(df: DataFrame, writer_fn) -> int:
 
 
 def load_bronze(spark: SparkSession, batch: DataFrame, feed: str, path: str,
-                count_raw: bool = False) -> tuple[int | None, int]:
+                count_raw: bool = False, lookup: Callable[[DataFrame], DataFrame] | None = as_lookup) -> tuple[int | None, int]:
     """Append a batch of landed rows to a bronze table, insert-only on the feed key.
 
     Creates the table when missing.  Returns (raw rows or None, written rows).  The raw
     count costs a pass of its own, so it is taken only when ``count_raw`` is set.
     Appending is idempotent for one writer: a rerun finds every key present and
-    writes nothing.
+    writes nothing.  ``lookup`` is passed to
+    :func:`~shelfwise.operators.merge.first_landed_rows`: storing its tables saves a large
+    batch a shuffle, and costs a small one more time than it saves.
     """
     f = FEEDS[feed]
-    kept = first_landed_rows(batch.select(*f.raw_columns), f.key, f.file, f.arrival)
+    kept = first_landed_rows(batch.select(*f.raw_columns), f.key, f.file, f.arrival, lookup)
     if has_rows(spark, path):
         kept = new_keys_only(kept, spark.read.parquet(path), f.key)
     rows = with_ingestion_date(kept, f).select(*f.bronze_columns)
     raw_count = batch.count() if count_raw else None
     # Group rows by ingestion day so each day's folder gets few files.
     written = _write_counted(rows.hint("rebalance", "_ingestion_date"),
-                             lambda d: d.write.mode("append").partitionBy("_ingestion_date").parquet(path))
+                             lambda d: d.write.mode("append").option("compression", "zstd")
+                             .partitionBy("_ingestion_date").parquet(path))
     return raw_count, written
 
 
 def _rebuild(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> int:
     """Write a full rebuild as a new version of the table; the previous version stays readable."""
     version = new_version_path(path)
-    return _write_counted(df, lambda d: d.write.mode("errorifexists").partitionBy(*partition_by).parquet(version))
+    return _write_counted(df, lambda d: d.write.mode("errorifexists").option("compression", "zstd")
+                          .partitionBy(*partition_by).parquet(version))
 
 
 def _record_counts(spark: SparkSession, warehouse: str, layer: str, name: str, raw: int | None, written: int) -> None:
@@ -71,15 +75,24 @@ def _record_counts(spark: SparkSession, warehouse: str, layer: str, name: str, r
 def publish_bronze(lake: Lake, feed: str, warehouse: str) -> DataFrame:
     """Load a feed's raw rows into its bronze table, log raw and written rows, and return the table."""
     path = f"{warehouse}/bronze/{feed}"
+    if feed == ORDERS.name:
+        # Taking orders out of their pages shuffles the pages, and a load passes over its rows several times.
+        lake.store_raw(feed)
     raw, written = load_bronze(lake.spark, lake.raw(feed), feed, path, count_raw=True)
     _record_counts(lake.spark, warehouse, "bronze", feed, raw, written)
     return read_stored(lake.spark, path, lake.bronze(feed).schema)
 
 
-def publish(df: DataFrame, warehouse: str, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a silver or gold table in full, log its rows, and return the table."""
+def publish(df: DataFrame, warehouse: str, layer: str, name: str, partition_by: Sequence[str] = (),
+            grouped: bool = False) -> DataFrame:
+    """Write a silver or gold table in full, log its rows, and return the table.
+
+    Rows are shuffled by ``partition_by``, so that each of its folders gets few files.
+    ``grouped`` rows are read from the files of a table partitioned alike and stay as they are.
+    """
     spark, path = df.sparkSession, f"{warehouse}/{layer}/{name}"
-    written = _rebuild(spark, df.hint("rebalance", *partition_by) if partition_by else df, path, partition_by)
+    shuffled = partition_by and not grouped
+    written = _rebuild(spark, df.hint("rebalance", *partition_by) if shuffled else df, path, partition_by)
     _record_counts(spark, warehouse, layer, name, None, written)
     return read_current(spark, path, df.schema)
 
@@ -114,7 +127,7 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
     def silver_task(feed):
         def run():
             rows = add_audit_columns(silver(bronze_tables[feed], feed), now)
-            silver_tables[feed] = publish(rows, warehouse, "silver", feed, ("_ingestion_date",))
+            silver_tables[feed] = publish(rows, warehouse, "silver", feed, ("_ingestion_date",), grouped=True)
             return silver_tables[feed].count()
         return run
 
@@ -145,7 +158,7 @@ def run_medallion(spark: SparkSession, raw_root: str, warehouse: str, now: datet
                                for name, build in dim_builders.items()})
 
     def dim(name: str) -> DataFrame:
-        return read_current(spark, f"{warehouse}/gold/{name}")
+        return broadcast_if_small(read_current(spark, f"{warehouse}/gold/{name}"), dim_counts[name])
 
     fact_builders = {
         "fact_sales": lambda: gold.fact_sales(silver_tables["sales_transactions"], dim("dim_customer"),

@@ -48,7 +48,7 @@ def replay_sales_loads(spark: SparkSession, raw_root: str, warehouse: str, until
     bronze_path, marker = f"{warehouse}/bronze/sales_transactions", f"{warehouse}/_sales_committed_day"
     days = landing_days(raw)
     for d in _pending(spark, days, marker, until):
-        load_bronze(spark, raw.where(on_days("landed_at", d - timedelta(days=1), d)), "sales_transactions", bronze_path)
+        load_bronze(spark, raw.where(on_days("landed_at", d - timedelta(days=1), d)), "sales_transactions", bronze_path, lookup=None)
         write_marker(spark, marker, str(d))
     done = read_marker(spark, marker)
     loaded_days = raw.select(utc_date("landed_at").alias("landing_day")).distinct() \

@@ -47,6 +47,27 @@ def test_bronze_rerun_adds_nothing(spark, sf001):
     assert first == medallion.bronze_orders(spark, sf001).count() and second == 0 and raw > 0
 
 
+def test_full_build_shuffles_rows_only_to_group_them_into_folders(spark, data_dir, monkeypatch):
+    shuffles, write = {"bronze": [], "silver": [], "fact": []}, build._write_counted
+
+    def noted(df, writer_fn):
+        stamped = "_updated_at" in df.columns
+        layer = ("silver" if stamped else "bronze") if "_ingestion_date" in df.columns else "fact" if stamped and "date_key" in df.columns else None
+        if layer:
+            shuffles[layer].append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write(df, writer_fn)
+
+    monkeypatch.setattr(build, "_write_counted", noted)
+    # As with large tables, the optimizer's own estimates call for no broadcast.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        build.run_medallion(spark, os.path.join(data_dir, "sf0.001"), new_run_folder(spark, "test-shuffles"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert shuffles == {"bronze": [1] * 9, "silver": [0] * 9, "fact": [1] * 5}
+
+
 def test_landing_folder_reads_back_exactly(spark, sf001):
     folder = new_run_folder(spark, "test-landing")
     lake = Lake(spark, sf001)
