@@ -23,6 +23,8 @@ from shelfwise.llm.words import blocks
 from shelfwise.sources.workspace import new_run_folder
 
 MOST_BITS, RUN, BLOCK_IDS = 20, 256, 1 << 18
+#: Text encoded at once: the more there is, the more of its words are repeats.
+ENCODED_BYTES = 6 << 20
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -76,16 +78,14 @@ def pack_bits(ids: np.ndarray, code: np.ndarray, bits: np.ndarray) -> tuple[np.n
 
 
 class Decoder:
-    """Finds the id and size of the next code by its first MOST_BITS bits."""
+    """Finds the next code by its first MOST_BITS bits: ``entry`` holds the id and, in the last 5 bits, the size of its code."""
 
     def __init__(self, bits: np.ndarray):
         order = np.lexsort((np.arange(len(bits)), bits))
         order = order[bits[order] > 0]
         step = np.left_shift(np.int64(1), MOST_BITS - bits[order].astype(np.int64))
-        self.symbol = np.zeros(1 << MOST_BITS, np.uint32)
-        self.size = np.zeros(1 << MOST_BITS, np.int64)
-        self.symbol[:step.sum()] = np.repeat(order, step)
-        self.size[:step.sum()] = np.repeat(bits[order], step)
+        self.entry = np.zeros(1 << MOST_BITS, np.uint32)
+        self.entry[:step.sum()] = np.repeat((order << 5 | bits[order]).astype(np.uint32), step)
 
     def unpack(self, words: np.ndarray, marks: np.ndarray, n: int) -> np.ndarray:
         """The n ids of a block."""
@@ -94,10 +94,10 @@ class Decoder:
         at, out = marks.astype(np.int64), np.zeros((RUN, len(marks)), np.uint32)
         last = len(wide) - 2
         for k in range(RUN):  # beyond the end of the last run, what is read is cut off below
-            window = wide[np.minimum(at >> 5, last)] << (at & 31).astype(np.uint64) >> np.uint64(64 - MOST_BITS)
-            out[k] = self.symbol[window]
-            at += self.size[window]
-        return out.T.ravel()[:n]
+            window = wide.take(np.minimum(at >> 5, last)) << (at & 31).view(np.uint64) >> np.uint64(64 - MOST_BITS)
+            out[k] = self.entry.take(window.view(np.int64))
+            at += out[k] & np.uint32(31)
+        return (out >> np.uint32(5)).T.ravel()[:n]
 
 
 BLOCK = "start long, doc_ids array<long>, sizes array<long>, bits binary, marks array<long>"
@@ -114,7 +114,7 @@ def _shard(docs: DataFrame, id: str, text: str, definition: bytes, end_id: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            for part in blocks(batch, "text"):
+            for part in blocks(batch, "text", ENCODED_BYTES):
                 ids, at = encoder(WordPieces, shared.value).encode(part["text"])
                 ids = np.insert(ids, at[1:], end_id).astype(np.uint32)
                 at = at + np.arange(len(at))

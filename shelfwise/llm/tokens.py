@@ -8,6 +8,7 @@ import os
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from shelfwise.llm import scanning
 from shelfwise.llm.words import SPACE, blocks, utf8
 
-#: Pieces a worker remembers before it starts afresh, and the longest piece worth remembering.
+#: Pieces a worker remembers before it drops the rare ones, and the longest piece worth remembering.
 CACHED_PIECES, CACHED_BYTES = 400_000, 64
 NONE = np.iinfo(np.int64).max
 
@@ -42,14 +43,23 @@ def binary(flat: np.ndarray, at: np.ndarray) -> pa.Array:
 
 
 class Pieces:
-    """Ids of pieces, through a cache of limited size: the ids of known piece k are ``flat[at[k]:at[k + 1]]``."""
+    """Ids of pieces, through a cache of limited size: the ids of known piece k are ``flat[at[k]:at[k + 1]]``.
+
+    ``met`` counts the calls in which a known piece occurred; older calls weigh less.
+    """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], kind: type = np.uint32):
-        self.encode, self.kind = encode, kind
-        self.forget()
+        self.encode = encode
+        self.known, self.flat, self.at, self.met = {}, np.zeros(0, kind), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def forget(self) -> None:
-        self.known, self.flat, self.at = {}, np.zeros(0, self.kind), np.zeros(1, np.int64)
+        """Keep the pieces met more than once, at most half of what fits."""
+        keep = np.argsort(-self.met, kind="stable")[:CACHED_PIECES // 2]
+        keep = keep[self.met[keep] > 1]
+        names = list(self.known)
+        self.known = {names[k]: place for place, k in enumerate(keep.tolist())}
+        self.flat, self.at = take_runs(self.flat, self.at, keep)
+        self.met = self.met[keep] // 2
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where those of each piece begin."""
@@ -57,16 +67,20 @@ class Pieces:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > CACHED_PIECES:
             self.forget()
-        place = np.array([self.known.get(p, -1) for p in distinct], np.int64)
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(place < 0)
+        long = np.fromiter(map(len, distinct[new]), np.int64, len(new)) > CACHED_BYTES
+        new = np.r_[new[~long], new[long]]
         unknown = distinct[new].tolist()
         flat, size = self.encode(unknown)
-        place[new] = len(self.at) - 1 + np.arange(len(new))
-        self.known.update((p, k) for p, k in zip(unknown, place[new].tolist(), strict=True))
-        self.flat, self.at = np.concatenate([self.flat, flat]), np.r_[self.at, self.at[-1] + np.cumsum(size)]
-        out = take_runs(self.flat, self.at, place[coded.indices.to_numpy(zero_copy_only=False)])
-        if any(len(p) > CACHED_BYTES for p in unknown):
-            self.forget()
+        place[new] = len(self.known) + np.arange(len(new))
+        flat, at = np.concatenate([self.flat, flat]), np.r_[self.at, self.at[-1] + np.cumsum(size)]
+        out = take_runs(flat, at, place[coded.indices.to_numpy(zero_copy_only=False)])
+        worth = len(new) - int(long.sum())
+        self.known.update(zip(unknown[:worth], place[new[:worth]].tolist(), strict=True))
+        self.flat, self.at = flat[:at[len(self.known)]], at[:len(self.known) + 1]
+        self.met = np.r_[self.met, np.zeros(worth, np.int64)]
+        self.met[place[place < len(self.known)]] += 1
         return out
 
 
@@ -203,7 +217,7 @@ class WordPieces:
         visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         hidden = [b for b in range(256) if b not in visible]
         self.signs = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-        self.pieces, self.words = Pieces(self.model), Pieces(self.spell)
+        self.pieces, self.strange = Pieces(self.model), Pieces(self.recompose)
 
     def model(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces one after another, and how many each has."""
@@ -211,6 +225,11 @@ class WordPieces:
         ids = [[t.id for t in tokenize(p.decode("latin-1").translate(self.signs))] for p in pieces]
         return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
 
+    def recompose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for whole words, with the tokenizer's own normaliser."""
+        ids = [self.whole.encode(w.decode(), add_special_tokens=False).ids for w in words]
+        return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (null: none), and where those of each text begin.
 
@@ -222,13 +241,14 @@ class WordPieces:
         start = np.r_[start, False]
         start[at] = True
         start = np.flatnonzero(start[:-1])
-        ids, begin = self.words(slices(data, start))
+        words = slices(data, start).dictionary_encode()
+        ids, begin = take_runs(*self.spell(words.dictionary), words.indices.to_numpy(zero_copy_only=False))
         return ids, begin[np.searchsorted(start, at)]
 
-    def spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words one after another, and how many each has."""
+    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words one after another, and where those of each word begin."""
         low, odd = _simple()
-        data, at = utf8(pa.array(words, pa.binary()))
+        data, at = utf8(words)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][at]
         strange = np.unique(np.searchsorted(chars, np.flatnonzero(odd[points]), side="right") - 1)
@@ -240,11 +260,11 @@ class WordPieces:
         ids, begin = self.pieces(pieces.filter(pa.array(inked)))
         begin = begin[np.r_[0, np.cumsum(inked)][first]]
         if len(strange):
-            each = np.split(ids, begin[1:-1])
-            for k in strange:
-                each[k] = np.array(self.whole.encode(words[k].decode(), add_special_tokens=False).ids, np.uint32)
-            ids, begin = np.concatenate(each), np.r_[0, np.cumsum([len(x) for x in each])]
-        return ids, np.diff(begin)
+            more, after = self.strange(words.take(pa.array(strange)))
+            run = np.arange(len(words))
+            run[strange] = len(words) + np.arange(len(strange))
+            ids, begin = take_runs(np.concatenate([ids, more]), np.r_[begin, len(ids) + after[1:]], run)
+        return ids, begin
 
 
 @lru_cache(maxsize=2)

@@ -43,13 +43,13 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part has about BLOCK_BYTES of text, or one longer text."""
+def blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part has about ``size`` bytes of text, or one longer text."""
     ends = np.cumsum(np.array(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64))
     start = 0
     while start < len(batch):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -17,8 +17,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm import archives, byte_pairs, chats, fingerprints, language, packing, quality, similarity, token_files, urls
-from shelfwise.llm.tokens import BytePairs, WordPieces, tokenizer_file
+from shelfwise.llm import archives, byte_pairs, chats, fingerprints, language, packing, quality, similarity, token_files, tokens, urls
+from shelfwise.llm.tokens import BytePairs, Pieces, WordPieces, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCS = "doc_id long, text string, lang string, ids string, score int"
@@ -66,6 +66,23 @@ def test_word_pieces_equal_the_library():
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [library.encode(t, add_special_tokens=False).ids for t in ODD]
 
 
+def test_common_pieces_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 100)
+    asked = Counter()
+
+    def encode(pieces):
+        asked.update(pieces)
+        return np.array([len(p) for p in pieces], np.uint32), np.ones(len(pieces), np.int64)
+
+    pieces = Pieces(encode)
+    for k in range(40):  # many rare pieces and, each time, one too long to remember
+        batch = [b"common", b"long" * (20 + k), *(b"rare%d" % (20 * k + i) for i in range(20)), b"common"]
+        ids, at = pieces(pa.array(batch))
+        assert ids.tolist() == [len(p) for p in batch] and at.tolist() == list(range(len(batch) + 1))
+        assert len(pieces.known) <= 121
+    assert set(asked.values()) == {1}
+
+
 def test_encoded_texts_decode(docs):
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     out = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, ranks), ranks)
